@@ -54,8 +54,10 @@ def sessionize(
     starts = previous.isNull() | (gap_us > F.lit(gap_seconds * 1_000_000))
     e = e.withColumn("_start", F.when(starts, F.col(time)))
 
-    # Latest session start inside the bucket, up to the row.
-    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Latest session start inside the bucket, up to the row and its peers:
+    # rows tied on the ordering belong to one session (their gap is 0), and
+    # a RANGE frame sees the start among them whatever order ties take.
+    upto_row = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     e = e.withColumn("_start_in_bucket", F.max("_start").over(upto_row))
 
     # Latest session start of earlier buckets, for rows that continue a
