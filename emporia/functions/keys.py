@@ -21,4 +21,4 @@ def text_id_to_long(c: Column | str) -> Column:
     a whole number if only digits remain, else NULL."""
     c = F.col(c) if isinstance(c, str) else c
     trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[0-9]{1,18}$"), trimmed.cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("bigint"))
