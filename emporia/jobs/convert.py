@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from emporia.schemas import PAYMENTS_AVRO
 from emporia.sinks.files import is_complete, write_avro, write_csv, write_json_arrays, write_parquet, write_workbooks
@@ -79,13 +80,18 @@ def convert_csv_to_json(spark: SparkSession, inputs: str | list[str], output_dir
     Returns the objects read back."""
     files = list_files(spark, inputs, glob="*.csv")
 
-    def convert(path: str) -> str:
+    def convert(path: str) -> tuple[str, list[str]]:
         out = f"{output_dir.rstrip('/')}/{_stem(path)}.json"
-        write_json_arrays(read_csv_text(spark, path), out)
-        return out
+        df = read_csv_text(spark, path)
+        write_json_arrays(df, out)
+        return out, df.columns
 
     outputs = _each(files, convert)
-    return _union([spark.read.option("multiLine", True).option("primitivesAsString", True).json(o) for o in outputs])
+    # Read back as text in the header's column order.
+    return _union([
+        spark.read.schema(StructType([StructField(c, StringType()) for c in cols])).option("multiLine", True).json(o)
+        for o, cols in outputs
+    ])
 
 
 def convert_csv_to_excel(spark: SparkSession, inputs: str | list[str], output_dir: str) -> DataFrame:
@@ -93,15 +99,17 @@ def convert_csv_to_excel(spark: SparkSession, inputs: str | list[str], output_di
     inferred types; outputs are overwritten.  Returns the rows read back."""
     files = list_files(spark, inputs, glob="*.csv")
 
-    def convert(path: str) -> str:
+    def convert(path: str) -> tuple[str, StructType]:
         out = f"{output_dir.rstrip('/')}/{_stem(path)}.xlsx"
         df = read_csv(spark, path)
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in infer_text_types(df).fields])
-        write_workbooks(typed, out)
-        return out
+        schema = infer_text_types(df)
+        write_workbooks(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), out)
+        return out, schema
 
     outputs = _each(files, convert)
-    return _union([read_workbooks(spark, f"{o}/*.xlsx") for o in outputs])
+    # Spreadsheets do not tell whole numbers from decimals; the types
+    # inferred from the CSV are applied when reading back.
+    return _union([read_workbooks(spark, o, schema) for o, schema in outputs])
 
 
 def convert_json_folder_to_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -116,8 +124,9 @@ def convert_json_folder_to_csv(spark: SparkSession, input_dir: str, output_dir:
             write_csv(read_json_any(spark, path), out)
 
     _each(files, convert)
-    finished = [p for p in list_files(spark, output_dir, glob="_SUCCESS")]
-    dirs = sorted({os.path.dirname(p) for p in finished})
+    # Listings skip marker files, so find the CSV outputs by their parts.
+    parts = list_files(spark, output_dir, glob="*.csv")
+    dirs = sorted({d for d in (os.path.dirname(p) for p in parts) if is_complete(d)})
     counts = [
         spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(d)
         .select(F.lit(_stem(d)).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("rows"))

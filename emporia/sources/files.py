@@ -19,7 +19,7 @@ _PROBE_BYTES = 1 << 16
 
 def list_files(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> list[str]:
     """Files under ``paths`` (files, folders or patterns), sorted."""
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     listing = reader.load(paths if isinstance(paths, list) else [paths]).select("path")
