@@ -62,7 +62,10 @@ def export_orders_by_day(shop_orders: DataFrame, path: str) -> DataFrame:
     return the rows read back.  Readers filtering on ``created_date`` only
     open the partitions in range."""
     current = current_orders(shop_orders).withColumn("created_date", F.to_date("created_at"))
-    current.write.mode("overwrite").partitionBy("created_date").parquet(path)
+    # Range-partitioning by date first gives each task a run of whole days,
+    # so the output has about one file per day instead of one per task
+    # and day.
+    current.repartitionByRange("created_date").write.mode("overwrite").partitionBy("created_date").parquet(path)
     schema = StructType(list(current.schema.fields[:-1]) + [StructField("created_date", DateType(), True)])
     return shop_orders.sparkSession.read.schema(schema).parquet(path)
 

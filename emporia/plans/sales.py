@@ -362,7 +362,7 @@ def stratified_order_sample(shop_orders, fraction: float = 0.1, seed: int = 42)
     or recomputed.
     """
     status = current_status(shop_orders)
-    u = (F.xxhash64(F.lit(seed), F.col("id")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return status.where(u < fraction).select("id", "status")
 
 
