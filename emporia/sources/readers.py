@@ -165,14 +165,27 @@ def read_json_columns(spark: SparkSession, paths: str | list[str], schema: Struc
         keys = sorted({k for r in parsed.select(F.explode(F.map_keys("m")).alias("k")).distinct().collect() for k in [r.k]})
         maps = parsed.select(*[F.col("m")[k].alias(k) for k in keys])
         columns = keys
-    labels = F.array_distinct(
-        F.flatten(F.array(*[F.coalesce(F.map_keys(c), F.array().cast("array<string>")) for c in columns]))
+    # Merge the column maps by label in one pass (map_zip_with indexes the
+    # keys), then explode once: one row per label.  Looking each label up
+    # in every map would scan the maps once per row.
+    types = {f.name: f.dataType.valueType for f in maps.schema.fields if f.name in columns}
+    filled = [F.coalesce(F.col(c), F.create_map().cast(MapType(StringType(), types[c]))) for c in columns]
+    merged = F.transform_values(filled[0], lambda _k, v: F.struct(v.alias(columns[0])))
+    for i, c in enumerate(columns[1:], start=1):
+        merged = F.map_zip_with(merged, filled[i], _append_field(columns[:i], c))
+    out = maps.select(F.explode(merged).alias("_label", "_row")).select(
+        *[F.col("_row")[c].alias(c) for c in columns]
     )
-    rows = maps.select(*columns, F.explode(labels).alias("_label"))
-    out = rows.select(*[F.try_element_at(F.col(c), F.col("_label")).alias(c) for c in columns])
     return _cast_all(_rename_aliases(out), schema)
 
 
+def _append_field(done: list[str], name: str):
+    def merge(_key, acc, value):
+        return F.struct(*[acc[d].alias(d) for d in done], value.alias(name))
+
+    return merge
+
+
 def read_json_any(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
     """JSON files in either layout, decided per file: an array of records
     (first character ``[``) or a column-oriented object (``{``)."""
