@@ -248,13 +248,14 @@ def products_never_sold(products, order_lines) -> DataFrame:
         F.max("price").alias("price"),
         F.count(F.lit(1)).alias("listings"),
     )
-    sold = order_lines.select(F.col("product_id").alias("id"))
+    # Distinct first: duplicates of a hot product collapse on the map side.
+    sold = order_lines.select(F.col("product_id").alias("id")).distinct()
     return listed.join(sold, "id", "left_anti")
 
 
 def customers_without_orders(shoppers, shop_orders, login_attempts) -> DataFrame:
     ids = shoppers.select("id").distinct()
-    buyers = shop_orders.select(F.col("customer_id").alias("id"))
+    buyers = shop_orders.select(F.col("customer_id").alias("id")).distinct()
     never = ids.join(buyers, "id", "left_anti")
     logins = login_attempts.groupBy(F.col("customer_id").alias("id")).agg(
         F.count(F.lit(1)).alias("login_attempts"),
