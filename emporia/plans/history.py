@@ -31,17 +31,17 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_orders(rows)
 
 
-def upsert_orders(spark: SparkSession, batch: DataFrame, table: str) -> int:
+def upsert_orders(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge ``batch`` into ``table`` by order id, creating it if absent.
 
     New ids are inserted and an id is updated only by a newer snapshot.
     The new version is written to a staging table and swapped in, so a
-    failed merge leaves the table as it was.  Returns the table's row count.
+    failed merge leaves the table as it was.
     """
     from emporia.sinks.tables import replace_table, table_exists
 
     current = spark.table(table) if table_exists(spark, table) else None
-    return replace_table(merge_snapshots(current, batch), table)
+    replace_table(merge_snapshots(current, batch), table, count=False)
 
 
 def order_status_history(shop_orders: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def run_order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     from emporia.sinks.tables import replace_table, run_database
 
     table = f"{run_database(spark, scope=folder)}.order_status_history"
-    replace_table(order_status_history(Tables(spark, folder).shop_orders), table)
+    replace_table(order_status_history(Tables(spark, folder).shop_orders), table, count=False)
     return spark.table(table)
 
 

@@ -103,8 +103,8 @@ def split_and_store(checked: DataFrame, database: str, clean: str, quarantine: s
     from emporia.sinks.tables import replace_table
 
     spark = checked.sparkSession
-    replace_table(checked.where(F.col("reason").isNull()), f"{database}.{clean}")
-    replace_table(checked.where(F.col("reason").isNotNull()), f"{database}.{quarantine}")
+    replace_table(checked.where(F.col("reason").isNull()), f"{database}.{clean}", count=False)
+    replace_table(checked.where(F.col("reason").isNotNull()), f"{database}.{quarantine}", count=False)
     return spark.table(f"{database}.{clean}").unionByName(spark.table(f"{database}.{quarantine}"))
 
 

@@ -43,11 +43,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, count: bool = True) -> int | None:
     """Replace table ``name`` with the rows and schema of ``df``.
 
-    Returns the number of rows in the new table.  The write goes to a
-    staging table; only a completed write is swapped in.
+    Returns the number of rows in the new table (None when ``count`` is
+    false, which saves a scan).  The write goes to a staging table; only a
+    completed write is swapped in.
     """
     spark = df.sparkSession
     db, _, table = name.rpartition(".")
@@ -63,7 +64,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
         raise
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name).count()
+    return spark.table(name).count() if count else None
 
 
 def materialize_once(df: DataFrame, name: str, refresh: bool = False) -> bool:

@@ -58,7 +58,7 @@ def login_daypart_counts_stream(
     summary = login_attempts_summary(attempts)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        replace_table(batch, table)
+        replace_table(batch, table, count=False)
 
     return (
         summary.writeStream.outputMode("complete")
@@ -94,7 +94,7 @@ def failed_login_alerts_stream(
             merged = old.unionByName(batch)
         else:
             merged = batch
-        replace_table(merged, table)
+        replace_table(merged, table, count=False)
 
     return alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
@@ -107,7 +107,7 @@ def orders_upsert_stream(
     def write(batch: DataFrame, _epoch: int) -> None:
         spark_ = batch.sparkSession
         current = spark_.table(table) if table_exists(spark_, table) else None
-        replace_table(merge_snapshots(current, batch), table)
+        replace_table(merge_snapshots(current, batch), table, count=False)
 
     return snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
