@@ -10,6 +10,7 @@ arrive in any order and repeats change nothing.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,17 +32,54 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_orders(rows)
 
 
-def upsert_orders(spark: SparkSession, batch: DataFrame, table: str) -> None:
+# Orders per partition of a current-orders table.  Order ids grow over
+# time, so a batch of recent snapshots touches few id ranges.
+IDS_PER_PARTITION = 100_000
+RANGE_COLUMN = "id_range"
+
+
+def _with_range(df: DataFrame, ids_per_partition: int) -> DataFrame:
+    return df.withColumn(RANGE_COLUMN, F.floor(F.col("id") / F.lit(ids_per_partition)).cast("bigint"))
+
+
+def upsert_orders(
+    spark: SparkSession, batch: DataFrame, table: str, ids_per_partition: int = IDS_PER_PARTITION
+) -> None:
     """Merge ``batch`` into ``table`` by order id, creating it if absent.
 
     New ids are inserted and an id is updated only by a newer snapshot.
-    The new version is written to a staging table and swapped in, so a
-    failed merge leaves the table as it was.
+    The table is partitioned by id range; only the ranges the batch touches
+    are read (partition pruning) and rewritten (dynamic partition
+    overwrite), so a batch costs what it touches, not the whole table.  The
+    merged ranges are first written to a staging table, so a failed merge
+    leaves the table as it was; a repeated batch rewrites identical rows.
     """
     from emporia.sinks.tables import replace_table, table_exists
 
-    current = spark.table(table) if table_exists(spark, table) else None
-    replace_table(merge_snapshots(current, batch), table, count=False)
+    newest = _with_range(current_orders(batch.select(*ORDER_COLUMNS)), ids_per_partition)
+    if not table_exists(spark, table):
+        replace_table(newest, table, partition_by=[RANGE_COLUMN], count=False)
+        return
+    # One value per touched id range: a partition list, not data.
+    touched = [r[0] for r in newest.select(RANGE_COLUMN).distinct().collect()]
+    existing = spark.table(table).where(F.col(RANGE_COLUMN).isin(touched) | F.col(RANGE_COLUMN).isNull())
+    merged = _with_range(merge_snapshots(existing, newest), ids_per_partition)
+    staging = f"{table}__merge_{uuid.uuid4().hex[:8]}"
+    replace_table(merged, staging, partition_by=[RANGE_COLUMN], count=False)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    # Dynamic mode replaces only the partitions present in the written rows.
+    spark.conf.set(key, "dynamic")
+    try:
+        spark.table(staging).select(*ORDER_COLUMNS, RANGE_COLUMN).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+
+def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a current-orders table, without its partition column."""
+    return spark.table(table).select(*ORDER_COLUMNS)
 
 
 def order_status_history(shop_orders: DataFrame) -> DataFrame:

@@ -64,6 +64,10 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
         raise
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    if partition_by:
+        # Renaming moves the files; the catalog's partition entries are
+        # rebuilt from the new location.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name).count() if count else None
 
 

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions import epoch_millis_to_timestamp
 from emporia.functions.time import EPOCH_NTZ
-from emporia.plans.history import merge_snapshots
+from emporia.plans.history import upsert_orders
 from emporia.plans.marts import login_attempts_summary
 from emporia.sinks.tables import replace_table, table_exists
 
@@ -105,9 +105,7 @@ def orders_upsert_stream(
     snapshots = _file_stream(spark, source, schema, fmt, max_files)
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        spark_ = batch.sparkSession
-        current = spark_.table(table) if table_exists(spark_, table) else None
-        replace_table(merge_snapshots(current, batch), table, count=False)
+        upsert_orders(batch.sparkSession, batch, table)
 
     return snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 

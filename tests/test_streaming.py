@@ -11,6 +11,7 @@ from emporia import schemas
 from emporia.plans.marts import login_attempts_summary
 from emporia.plans.base import login_history, current_orders
 from emporia.sinks.tables import run_database
+from emporia.plans.history import current_orders_table
 from emporia.streaming import jobs
 
 DAY = 86_400_000
@@ -91,7 +92,7 @@ def test_orders_upsert_stream_keeps_newest(spark, tmp_dir):
     s = spark.createDataFrame([], schema).schema
     run_twice(spark, source, first, second, schema,
               lambda: jobs.orders_upsert_stream(spark, f"{source}/*/*.parquet", s, table, ck))
-    got = sorted(tuple(r) for r in spark.table(table).collect())
+    got = sorted(tuple(r) for r in current_orders_table(spark, table).collect())
     expected = sorted(tuple(r) for r in current_orders(spark.createDataFrame(first + second, schema)).collect())
     assert got == expected and [r[2] for r in got] == ["created", "shipped", "invoiced"]
 
