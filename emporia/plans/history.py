@@ -10,7 +10,6 @@ arrive in any order and repeats change nothing.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,27 +53,16 @@ def upsert_orders(
     merged ranges are first written to a staging table, so a failed merge
     leaves the table as it was; a repeated batch rewrites identical rows.
     """
-    from emporia.sinks.tables import replace_table, table_exists
+    from emporia.sinks.tables import replace_partitions, table_exists
 
     newest = _with_range(current_orders(batch.select(*ORDER_COLUMNS)), ids_per_partition)
     if not table_exists(spark, table):
-        replace_table(newest, table, partition_by=[RANGE_COLUMN], count=False)
+        replace_partitions(newest, table, RANGE_COLUMN)
         return
     # One value per touched id range: a partition list, not data.
     touched = [r[0] for r in newest.select(RANGE_COLUMN).distinct().collect()]
     existing = spark.table(table).where(F.col(RANGE_COLUMN).isin(touched) | F.col(RANGE_COLUMN).isNull())
-    merged = _with_range(merge_snapshots(existing, newest), ids_per_partition)
-    staging = f"{table}__merge_{uuid.uuid4().hex[:8]}"
-    replace_table(merged, staging, partition_by=[RANGE_COLUMN], count=False)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    # Dynamic mode replaces only the partitions present in the written rows.
-    spark.conf.set(key, "dynamic")
-    try:
-        spark.table(staging).select(*ORDER_COLUMNS, RANGE_COLUMN).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    replace_partitions(_with_range(merge_snapshots(existing, newest), ids_per_partition), table, RANGE_COLUMN)
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame:

@@ -34,11 +34,17 @@ from emporia.functions import epoch_millis_to_timestamp
 from emporia.functions.time import EPOCH_NTZ
 from emporia.plans.history import upsert_orders
 from emporia.plans.marts import login_attempts_summary
-from emporia.sinks.tables import replace_table, table_exists
+from emporia.sinks.tables import replace_partitions, replace_table, table_exists
 
 LATE_TOLERANCE = "4 days"
 ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
+ALERT_DAY = "alert_day"
+
+
+def alerts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts, without the table's partition column."""
+    return spark.table(table).select("customer_id", "window_start", "failures")
 
 
 def _file_stream(spark: SparkSession, path: str, schema, fmt: str, max_files: int, **options) -> DataFrame:
@@ -88,13 +94,17 @@ def failed_login_alerts_stream(
     )
 
     def write(batch: DataFrame, _epoch: int) -> None:
+        # Updated windows lie within the watermark, so a batch touches the
+        # alert days of the last few days only; just those are rewritten.
         spark_ = batch.sparkSession
+        updates = batch.withColumn(ALERT_DAY, F.to_date("window_start"))
         if table_exists(spark_, table):
-            old = spark_.table(table).join(batch.select("customer_id", "window_start"), ["customer_id", "window_start"], "left_anti")
-            merged = old.unionByName(batch)
-        else:
-            merged = batch
-        replace_table(merged, table, count=False)
+            days = [r[0] for r in updates.select(ALERT_DAY).distinct().collect()]
+            kept = spark_.table(table).where(F.col(ALERT_DAY).isin(days)).join(
+                updates.select("customer_id", "window_start"), ["customer_id", "window_start"], "left_anti"
+            )
+            updates = kept.unionByName(updates)
+        replace_partitions(updates, table, ALERT_DAY)
 
     return alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).start()
 

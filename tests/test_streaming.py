@@ -69,7 +69,7 @@ def test_failed_login_alerts_count_late_rows_once(spark, tmp_dir):
     schema = spark.createDataFrame([], LOGIN_SCHEMA).schema
     run_twice(spark, source, rows[:17], rows[17:], LOGIN_SCHEMA,
               lambda: jobs.failed_login_alerts_stream(spark, f"{source}/*/*.parquet", schema, table, ck))
-    got = sorted(tuple(r) for r in spark.table(table).collect())
+    got = sorted(tuple(r) for r in jobs.alerts_table(spark, table).collect())
     counts = {}
     for _id, customer, ok, ms, _shard in set(rows):
         if customer is not None and ms is not None and ok is False:
