@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions import month_label, percent_of_exact, weekday_number
 from emporia.operators.ranking import rank_desc, top_rank_desc, worse_share
-from emporia.plans.base import current_status, order_facts, priced_lines, product_facts
+from emporia.plans.base import current_status, order_facts, priced_lines
 from emporia.tables import Tables
 
 MONEY = "decimal(38,2)"
