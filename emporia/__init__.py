@@ -22,6 +22,15 @@ jobs        Load, conversion, replication and mart-building jobs.
 streaming   Structured Streaming versions of the login and order jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 from emporia.session import build_session, scratch_path
 
+# Functions that run on executors (file probes, JSON array and workbook
+# writers, workbook decoding) are shipped with their code, so executors
+# need PySpark and pyarrow but not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["build_session", "scratch_path"]
