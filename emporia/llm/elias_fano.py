@@ -77,12 +77,15 @@ class EliasFano:
         last = self._select(bucket, False) - bucket
         at = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), False) - bucket + 1, 0)
         target = values[open_] & np.uint64((1 << self.width) - 1)
+        # Halve the open ranges; a dense stretch can put many values in one of them.
         while len(open_):
             inside = at < last
             open_, at, last, target = open_[inside], at[inside], last[inside], target[inside]
-            low = self._low(at)
+            middle = (at + last) >> 1
+            low = self._low(middle)
             same = low == target
-            found[open_[same]] = at[same]
-            more = low < target
-            open_, at, last, target = open_[more], at[more] + 1, last[more], target[more]
+            found[open_[same]] = middle[same]
+            last = np.where(low < target, last, middle)
+            at = np.where(low < target, middle + 1, at)
+            last[same] = 0
         return found
