@@ -131,7 +131,7 @@ class LanguageModel:
             found = self.steps[state[:, :active] + codes[at[:active] + step]]
             phrases[:, :active] += found & 1
             state[:, :active] = found >> 1
-        total = np.array([np.bincount(text[order], p, len(sizes)) for p in phrases]).reshape(len(self.languages), -1)
+        total = np.array([np.bincount(text[order], p, len(sizes)) for p in phrases]).reshape(len(self.languages), len(sizes))
         return total * self.weights[:, None] / np.maximum(sizes, 1), letters
 
 
