@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.sources.files import open_output, path_exists
+from emporia.sources.files import is_plain_file, open_output, path_exists
 from emporia.sources.readers import avro_format
 from emporia.sources.workbook import MAX_SHEET_ROWS, write_workbook
 
 
 def is_complete(path: str) -> bool:
-    """True when ``path`` holds a finished Spark output."""
-    return path_exists(f"{path.rstrip('/')}/_SUCCESS")
+    """True when ``path`` holds a finished Spark output or is a single file,
+    which another program wrote and a job must not replace."""
+    return is_plain_file(path) or path_exists(f"{path.rstrip('/')}/_SUCCESS")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

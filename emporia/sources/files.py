@@ -35,45 +35,40 @@ def local_path(path: str) -> str:
     return path
 
 
-def open_input(path: str):
+def file_system(path: str):
+    """The file system of ``path`` and the path within it."""
     from pyarrow import fs
 
     if "://" in path and not path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        return filesystem.open_input_stream(inner)
-    return fs.LocalFileSystem().open_input_stream(local_path(path))
+        # Spark names the same store s3a that pyarrow knows as s3.
+        return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return fs.LocalFileSystem(), local_path(path)
 
 
-def open_random_access(path: str):
-    from pyarrow import fs
+def open_input(path: str):
+    filesystem, inner = file_system(path)
+    return filesystem.open_input_stream(inner)
 
-    if "://" in path and not path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        return filesystem.open_input_file(inner)
-    return fs.LocalFileSystem().open_input_file(local_path(path))
 
+def open_random_access(path: str):
+    filesystem, inner = file_system(path)
+    return filesystem.open_input_file(inner)
 
-def open_output(path: str):
-    from pyarrow import fs
 
-    if "://" in path and not path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        filesystem.create_dir(os.path.dirname(inner), recursive=True)
-        return filesystem, inner, filesystem.open_output_stream(inner)
-    filesystem = fs.LocalFileSystem()
-    inner = local_path(path)
+def open_output(path: str):
+    filesystem, inner = file_system(path)
     filesystem.create_dir(os.path.dirname(inner), recursive=True)
     return filesystem, inner, filesystem.open_output_stream(inner)
 
 
 def path_exists(path: str) -> bool:
-    from pyarrow import fs
+    filesystem, inner = file_system(path)
+    return filesystem.get_file_info(inner).type.name != "NotFound"
 
-    if "://" in path and not path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), local_path(path)
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+def is_plain_file(path: str) -> bool:
+    filesystem, inner = file_system(path)
+    return filesystem.get_file_info(inner).is_file
 
 
 def _probe(batches):

@@ -85,20 +85,27 @@ def read_csv(
 def infer_text_types(df: DataFrame) -> StructType:
     """Narrowest type per text column that every non-NULL value casts to:
     bigint, double, boolean, timestamp (zoneless) or string.  One
-    aggregation over the data."""
-    candidates = ("bigint", "double", "boolean", "timestamp_ntz")
+    aggregation over the data.  Only ``true`` and ``false`` are booleans and
+    only plain or exponent notation is a number, so codes such as ``F``, ``Y``
+    or ``12D`` stay text."""
+    written = {
+        "bigint": r"^\s*[+-]?\d+\s*$",
+        "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
+        "boolean": r"^\s*(?i:true|false)\s*$",
+        "timestamp_ntz": r"\d",
+    }
     aggs = []
     for c in df.columns:
         aggs.append(F.count(c).alias(f"{c}__n"))
-        for t in candidates:
-            aggs.append(F.count(F.col(c).try_cast(t)).alias(f"{c}__{t}"))
+        for t, pattern in written.items():
+            aggs.append(F.count(F.when(F.col(c).rlike(pattern), F.col(c).try_cast(t))).alias(f"{c}__{t}"))
     row = df.agg(*aggs).collect()[0]
     fields = []
     for c in df.columns:
         n = row[f"{c}__n"]
         chosen = "string"
         if n > 0:
-            for t in candidates:
+            for t in written:
                 if row[f"{c}__{t}"] == n:
                     chosen = t
                     break
@@ -138,8 +145,11 @@ def _with_aliases(schema: StructType) -> StructType:
 
 
 def read_json_records(spark: SparkSession, paths: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """JSON files holding an array of objects, one row per object."""
-    reader = spark.read.option("multiLine", True)
+    """JSON files holding an array of objects, one row per object.
+
+    A file that is cut off or isn't JSON raises an error when it is read.
+    """
+    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(_with_aliases(schema))
     df = _rename_aliases(reader.json(paths))
@@ -155,12 +165,12 @@ def read_json_columns(spark: SparkSession, paths: str | list[str], schema: Struc
     """
     if schema is not None:
         read_schema = StructType([StructField(f.name, MapType(StringType(), f.dataType), True) for f in _with_aliases(schema).fields])
-        raw = spark.read.option("multiLine", True).schema(read_schema).json(paths)
+        raw = spark.read.option("multiLine", True).option("mode", "FAILFAST").schema(read_schema).json(paths)
         columns = read_schema.fieldNames()
         maps = raw
     else:
         text = spark.read.option("wholetext", True).text(paths)
-        maps_col = F.from_json("value", MapType(StringType(), MapType(StringType(), StringType())))
+        maps_col = F.from_json("value", MapType(StringType(), MapType(StringType(), StringType())), {"mode": "FAILFAST"})
         parsed = text.select(maps_col.alias("m"))
         keys = sorted({k for r in parsed.select(F.explode(F.map_keys("m")).alias("k")).distinct().collect() for k in [r.k]})
         maps = parsed.select(*[F.col("m")[k].alias(k) for k in keys])

@@ -48,7 +48,8 @@ def alerts_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, path: str, schema, fmt: str, max_files: int, **options) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    # Files count by their arrival, however old their time stamp is.
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).option("maxFileAge", "36500d")
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.format(fmt).load(path)

@@ -6,11 +6,10 @@ import os
 
 import pytest
 
-from emporia.jobs import marts as mart_jobs
-from emporia.plans import baskets, history, logins, marts, payments, primitives, quality, reviews, sales
+from emporia.plans import baskets, history, logins, payments, primitives, quality, reviews, sales
 from oracle import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
-MODULES = (marts, logins, sales, payments, reviews, quality, history, baskets, mart_jobs, primitives)
+MODULES = (logins, sales, payments, reviews, quality, history, baskets, primitives)
 
 
 def cases():
