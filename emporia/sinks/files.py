@@ -40,11 +40,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """CSV with a header; NULL and empty fields are empty.
+
+    In a table of one column they are written as a quoted empty field, since
+    readers skip blank lines and would lose the row.
+    """
+    empty = ""
+    if len(df.columns) == 1:
+        empty = '""'
+        df = df.select(F.coalesce(df[df.columns[0]].cast("string"), F.lit("")).alias(df.columns[0]))
     (
         df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("emptyValue", empty)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

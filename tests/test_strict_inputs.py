@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.functions.text import fold_accents
-from emporia.sinks.files import is_complete
-from emporia.sources.readers import infer_text_types, read_json_columns, read_json_records
+from emporia.sinks.files import is_complete, write_csv
+from emporia.sources.readers import infer_text_types, read_csv, read_json_columns, read_json_records
 
 
 def test_codes_stay_text(spark):
@@ -43,3 +43,9 @@ def test_a_plain_file_counts_as_finished(tmp_dir):
     with open(path, "w") as f:
         f.write("a\n1\n")
     assert is_complete(path)
+
+
+def test_empty_fields_of_one_column_keep_their_rows(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "one")
+    write_csv(spark.createDataFrame([("a",), (None,), ("b",)], "x string").coalesce(1), path)
+    assert sorted(str(r.x) for r in read_csv(spark, path).collect()) == ["None", "a", "b"]
