@@ -216,18 +216,20 @@ def read_json_any(spark: SparkSession, paths: str | list[str], schema: StructTyp
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _nanosecond_columns(spark: SparkSession, path: str) -> list[str]:
-    """Timestamp columns stored with nanosecond precision, read from the
-    footer of the first Parquet file under ``path`` (footer bytes only)."""
+def _footers(batches):
+    """Timestamp columns with nanosecond precision of each Parquet file."""
     import pyarrow as pa
     import pyarrow.parquet as pq
 
     from emporia.sources.files import open_random_access
 
-    files = list_files(spark, path, glob="*.parquet") or list_files(spark, path)
-    with open_random_access(files[0]) as f:
-        schema = pq.read_schema(f)
-    return [fld.name for fld in schema if pa.types.is_timestamp(fld.type) and fld.type.unit == "ns"]
+    for batch in batches:
+        paths, found = batch.column("path").to_pylist(), []
+        for path in paths:
+            with open_random_access(path) as f:
+                schema = pq.read_schema(f)
+            found.append([x.name for x in schema if pa.types.is_timestamp(x.type) and x.type.unit == "ns"])
+        yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(found, pa.list_(pa.string()))], names=["path", "nanos"])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -235,16 +237,30 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
     Spark rejects nanosecond timestamps; such columns are read as integers
     and converted to zoneless microsecond timestamps (sub-microsecond
-    digits truncated).
+    digits truncated).  Files may differ in their time units: every footer is
+    read, and files of equal units are read together.
     """
-    nanos = _nanosecond_columns(spark, path)
+    files = list_files(spark, path, glob="*.parquet") or list_files(spark, path)
+    footers = spark.createDataFrame([(f,) for f in files], "path string").mapInArrow(_footers, "path string, nanos array<string>")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in footers.collect():
+        groups.setdefault(tuple(sorted(row.nanos)), []).append(row.path)
+    if len(groups) == 1:
+        return _read_parquet_units(spark, [path], next(iter(groups)))
+    base = {} if path in files else {"basePath": path}
+    parts = [_read_parquet_units(spark, some, nanos, **base) for nanos, some in sorted(groups.items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_parquet_units(spark: SparkSession, paths: list[str], nanos: tuple[str, ...], **options: str) -> DataFrame:
+    """Parquet files that all store the columns ``nanos`` in nanoseconds."""
     if not nanos:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(*paths)
     key = "spark.sql.legacy.parquet.nanosAsLong"
     previous = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.options(**options).parquet(*paths)
         # Resolve the scan while the setting is on.
         df = df.select(*df.columns)
         df.schema

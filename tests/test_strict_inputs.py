@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.text import fold_accents
 from emporia.sinks.files import is_complete, write_csv
-from emporia.sources.readers import infer_text_types, read_csv, read_json_columns, read_json_records
+from emporia.sources.readers import infer_text_types, read_csv, read_json_columns, read_json_records, read_parquet
 
 
 def test_codes_stay_text(spark):
@@ -49,3 +49,17 @@ def test_empty_fields_of_one_column_keep_their_rows(spark, tmp_dir):
     path = os.path.join(tmp_dir, "one")
     write_csv(spark.createDataFrame([("a",), (None,), ("b",)], "x string").coalesce(1), path)
     assert sorted(str(r.x) for r in read_csv(spark, path).collect()) == ["None", "a", "b"]
+
+
+@pytest.mark.parametrize("units", [("ns", "us"), ("us", "ns"), ("ns", "ns")])
+def test_parquet_files_may_differ_in_time_units(spark, tmp_dir, units):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    times = [datetime.datetime(2024, 5, 6, 7, 8, k) for k in range(2)]
+    for k, unit in enumerate(units):
+        table = pa.table({"id": [k], "at": pa.array([times[k]], pa.timestamp(unit))})
+        pq.write_table(table, os.path.join(tmp_dir, f"{k}.parquet"))
+    assert [(r.id, r.at) for r in read_parquet(spark, tmp_dir).orderBy("id").collect()] == list(enumerate(times))
