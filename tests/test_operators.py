@@ -3,6 +3,7 @@ built inputs with ties, NULLs, day boundaries and a hot key."""
 
 import datetime as dt
 import itertools
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -114,6 +115,27 @@ def test_ranks_match_brute_force(spark):
             assert abs(share[k] - sum(1 for w in kept if w < v) / len(kept)) < 1e-12
 
 
+def test_ranks_do_not_depend_on_reused_exchanges(spark):
+    n = 600_000
+    df = spark.range(n).select("id", ((F.col("id") * 7919) % n).cast("decimal(20,2)").alias("v"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert rank_desc(df, "v", partitions=7).where(F.col("rank") != n - F.col("v")).count() == 0
+        share = worse_share(df, "v", True, "s")
+        assert share.where(F.abs(F.col("s") * n - (n - 1 - F.col("v").cast("double"))) > 0.01).count() == 0
+        assert share.count() == n
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_ranks_of_empty_and_endless_values(spark):
+    assert rank_desc(spark.createDataFrame([], "k bigint, v double"), "v", partitions=3).count() == 0
+    rows = [(1, math.inf), (2, math.nan), (3, -math.inf), (4, 0.5), (5, None), (6, 0.5)]
+    got = rank_desc(spark.createDataFrame(rows, "k bigint, v double"), "v", partitions=3).collect()
+    assert {r.k: r.rank for r in got} == {2: 1, 1: 2, 4: 3, 6: 3, 3: 5, 5: None}
+
+
 def test_lower_median(spark):
     rnd = random.Random(6)
     rows = [(rnd.choice(["x", "y", "z"]), rnd.choice([None, 1.0, 2.5, 2.5, 7.0, 9.0])) for _ in range(99)]
