@@ -59,10 +59,14 @@ def upsert_orders(
     if not table_exists(spark, table):
         replace_partitions(newest, table, RANGE_COLUMN)
         return
-    # One value per touched id range: a partition list, not data.
-    touched = [r[0] for r in newest.select(RANGE_COLUMN).distinct().collect()]
-    existing = spark.table(table).where(F.col(RANGE_COLUMN).isin(touched) | F.col(RANGE_COLUMN).isNull())
-    replace_partitions(_with_range(merge_snapshots(existing, newest), ids_per_partition), table, RANGE_COLUMN)
+    newest = newest.persist()  # Read for the touched ranges and again for the merge.
+    try:
+        # One value per touched id range: a partition list, not data.
+        touched = [r[0] for r in newest.select(RANGE_COLUMN).distinct().collect()]
+        existing = spark.table(table).where(F.col(RANGE_COLUMN).isin(touched) | F.col(RANGE_COLUMN).isNull())
+        replace_partitions(_with_range(merge_snapshots(existing, newest), ids_per_partition), table, RANGE_COLUMN)
+    finally:
+        newest.unpersist()
 
 
 def current_orders_table(spark: SparkSession, table: str) -> DataFrame:
@@ -88,10 +92,9 @@ def export_orders_by_day(shop_orders: DataFrame, path: str) -> DataFrame:
     return the rows read back.  Readers filtering on ``created_date`` only
     open the partitions in range."""
     current = current_orders(shop_orders).withColumn("created_date", F.to_date("created_at"))
-    # Range-partitioning by date first gives each task a run of whole days,
-    # so the output has about one file per day instead of one per task
-    # and day.
-    current.repartitionByRange("created_date").write.mode("overwrite").partitionBy("created_date").parquet(path)
+    # Ranges of date and id give each task a run of days, so most days are one
+    # file instead of one per task, while a busy day is split over tasks.
+    current.repartitionByRange("created_date", "id").write.mode("overwrite").partitionBy("created_date").parquet(path)
     schema = StructType(list(current.schema.fields[:-1]) + [StructField("created_date", DateType(), True)])
     return shop_orders.sparkSession.read.schema(schema).parquet(path)
 

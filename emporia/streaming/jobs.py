@@ -98,14 +98,19 @@ def failed_login_alerts_stream(
         # Updated windows lie within the watermark, so a batch touches the
         # alert days of the last few days only; just those are rewritten.
         spark_ = batch.sparkSession
-        updates = batch.withColumn(ALERT_DAY, F.to_date("window_start"))
-        if table_exists(spark_, table):
-            days = [r[0] for r in updates.select(ALERT_DAY).distinct().collect()]
-            kept = spark_.table(table).where(F.col(ALERT_DAY).isin(days)).join(
-                updates.select("customer_id", "window_start"), ["customer_id", "window_start"], "left_anti"
-            )
-            updates = kept.unionByName(updates)
-        replace_partitions(updates, table, ALERT_DAY)
+        # Kept while in use: each further use would run the stateful plan again.
+        updates = batch.withColumn(ALERT_DAY, F.to_date("window_start")).persist()
+        try:
+            merged = updates
+            if table_exists(spark_, table):
+                days = [r[0] for r in updates.select(ALERT_DAY).distinct().collect()]
+                kept = spark_.table(table).where(F.col(ALERT_DAY).isin(days)).join(
+                    updates.select("customer_id", "window_start"), ["customer_id", "window_start"], "left_anti"
+                )
+                merged = kept.unionByName(updates)
+            replace_partitions(merged, table, ALERT_DAY)
+        finally:
+            updates.unpersist()
 
     return alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
