@@ -12,7 +12,7 @@ reports are aggregations that combine partial counts before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import epoch_millis_to_timestamp, weekday_number
@@ -169,6 +169,42 @@ def heavy_hitter_customers(login_attempts: DataFrame, share: float = 0.01) -> Da
     return counts.where(F.col("attempts_estimate") >= F.lit(share) * total)
 
 
+def account_takeover_suspects(login_attempts: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Successful logins after BURST_FAILURES or more failures of the customer in
+    the ten minutes before, with the orders of the following day.
+
+    Failures are counted in windows of ten minutes: each failure joins its own
+    window and the next one, so even the busiest customer is spread over many tasks.
+    """
+    attempts = login_attempts.select("id", "customer_id", "login_successful", "attempted_at").where(
+        "customer_id is not null and attempted_at is not null and login_successful is not null"
+    )
+    slot = F.floor(F.col("attempted_at") / WINDOW_MS)
+    slots = F.when(F.col("login_successful"), F.array(slot)).otherwise(F.array(slot, slot + 1))
+    before = Window.partitionBy("customer_id", "slot").orderBy("attempted_at").rangeBetween(-WINDOW_MS, -1)
+    suspects = (
+        attempts.distinct()
+        .withColumn("slot", F.explode(slots))
+        .withColumn("failures", F.count_if(~F.col("login_successful")).over(before))
+        .where(F.col("login_successful") & (F.col("failures") >= BURST_FAILURES))
+        .select("customer_id", F.col("id").alias("login_id"), epoch_millis_to_timestamp("attempted_at").alias("login_at"), "failures")
+    )
+    day = F.to_date("login_at")
+    orders = order_facts(shop_orders).select(
+        F.col("customer_id").alias("buyer"), "created_at", F.to_date("created_at").alias("day")
+    )
+    days = suspects.withColumn("day", F.explode(F.array(day, F.date_add(day, 1))))
+    followed = (
+        (F.col("customer_id") == F.col("buyer"))
+        & (days["day"] == orders["day"])
+        & (F.col("created_at") >= F.col("login_at"))
+        & (F.col("created_at") <= F.timestamp_add("HOUR", F.lit(24), F.col("login_at")))
+    )
+    return days.join(orders, followed, "left").groupBy("customer_id", "login_id", "login_at", "failures").agg(
+        F.count("buyer").alias("orders_within_day")
+    ).select("customer_id", "login_id", "login_at", "failures", "orders_within_day")
+
+
 def _run(fn):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         return fn(Tables(spark, folder).login_attempts)
@@ -194,6 +230,11 @@ def run_dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
     return dormant_customers(t.shoppers, t.login_attempts)
 
 
+def run_account_takeover_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return account_takeover_suspects(t.login_attempts, t.shop_orders)
+
+
 def run_login_to_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return login_to_order_conversion(t.shop_orders, t.login_attempts)
@@ -290,3 +331,16 @@ SELECT customer_id, COUNT(*) AS attempts_estimate FROM login_attempts
 WHERE customer_id IS NOT NULL GROUP BY 1
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM login_attempts)
 """
+
+ACCOUNT_TAKEOVER_SUSPECTS_SQL = """
+WITH a AS (SELECT DISTINCT id, customer_id, login_successful AS ok, attempted_at AS ms FROM login_attempts
+           WHERE customer_id IS NOT NULL AND attempted_at IS NOT NULL),
+s AS (SELECT g.customer_id, g.id, g.ms, COUNT(*) AS failures FROM a g
+      JOIN a f ON f.customer_id = g.customer_id AND f.ms >= g.ms - 600000 AND f.ms < g.ms
+      WHERE g.ok AND NOT f.ok GROUP BY 1, 2, 3 HAVING COUNT(*) >= 5),
+o AS (SELECT id, MAX(customer_id) AS customer_id, MAX(created_at) AS created_at FROM shop_orders GROUP BY 1)
+SELECT s.customer_id, s.id AS login_id, make_timestamp(s.ms * 1000) AS login_at, s.failures, COUNT(o.id) AS orders_within_day
+FROM s LEFT JOIN o ON o.customer_id = s.customer_id AND o.created_at >= make_timestamp(s.ms * 1000)
+ AND o.created_at <= make_timestamp(s.ms * 1000) + INTERVAL 24 HOUR
+GROUP BY 1, 2, 3, 4
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions import month_label
-from emporia.operators.quantiles import lower_median
+from emporia.operators.quantiles import medians
 from emporia.operators.ranking import top_rank_desc
 from emporia.plans.base import product_facts
 from emporia.tables import Tables
@@ -45,9 +45,9 @@ def review_response_time(reviews) -> DataFrame:
         F.count("answered_at").alias("answered"),
         F.avg("hours").alias("avg_hours"),
     )
-    median = lower_median(r, "month", "hours", "median_hours")
-    return base.join(median, "month", "left").select(
-        "month", "reviews", "answered", "avg_hours", F.col("median_hours").cast("double")
+    median = medians(r, ["month"], "hours", 1).select(F.col("month").alias("m"), F.col("lower").alias("median_hours"))
+    return base.join(median, F.col("month").eqNullSafe(F.col("m")), "left").select(
+        "month", "reviews", "answered", "avg_hours", "median_hours"
     )
 
 

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from emporia.functions import month_label, percent_of_exact, weekday_number
 from emporia.operators.ranking import rank_desc, top_rank_desc, worse_share
 from emporia.plans.base import current_status, order_facts, priced_lines
+from emporia.sinks.tables import replace_table, run_database
 from emporia.tables import Tables
 
 MONEY = "decimal(38,2)"
 AS_OF = "2025-01-01"
+UNKNOWN_KEY = -1  # Stands in the fact table for a key without a dimension row.
 
 
 def _money_sum(c: str = "revenue") -> F.Column:
@@ -253,6 +255,45 @@ def products_never_sold(products, order_lines) -> DataFrame:
     return listed.join(sold, "id", "left_anti")
 
 
+def fact_sales(
+    order_lines, shop_orders, shoppers, products, product_categories, suppliers, coupons
+) -> DataFrame:
+    """Every order line once, with dimension keys that exist and exact amounts.
+
+    A key that is missing or names no row of its dimension becomes UNKNOWN_KEY;
+    a line without a coupon keeps NULL.
+    """
+
+    def checked(df: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
+        known = dimension.select(F.col("id").alias("_known")).distinct()
+        found = F.coalesce(F.col("_known"), F.lit(UNKNOWN_KEY)).alias(key)
+        return df.join(known, F.col(key) == F.col("_known"), "left").select(*(c for c in df.columns if c != key), found)
+
+    orders = checked(order_facts(shop_orders), "customer_id", shoppers)
+    orders = orders.select(F.col("id").alias("_order"), "customer_id", F.to_date("created_at").alias("order_date"))
+    percents = coupons.groupBy(F.col("id").alias("_coupon")).agg(F.max("discount_percent").alias("percent"))
+    lines = priced_lines(order_lines, products).withColumnRenamed("id", "line_id")
+    lines = checked(checked(lines, "category_id", product_categories), "supplier_id", suppliers)
+    lines = lines.join(percents, F.col("coupon_id") == F.col("_coupon"), "left")
+    lines = lines.join(orders, F.col("order_id") == F.col("_order"), "left")
+    gross = F.col("revenue").cast(MONEY)
+    discount = F.coalesce(percent_of_exact(F.col("revenue"), F.col("percent")), F.lit(0).cast("decimal(38,4)"))
+    return lines.select(
+        "line_id",
+        "order_id",
+        "order_date",
+        F.coalesce("customer_id", F.lit(UNKNOWN_KEY)).cast("bigint").alias("customer_id"),
+        F.when(F.col("known_product"), F.col("product_id")).otherwise(UNKNOWN_KEY).cast("bigint").alias("product_id"),
+        "category_id",
+        "supplier_id",
+        F.when(F.col("coupon_id").isNotNull(), F.coalesce("_coupon", F.lit(UNKNOWN_KEY))).alias("coupon_id"),
+        F.col("units").alias("quantity"),
+        gross.alias("gross"),
+        discount.alias("discount"),
+        (gross - discount).cast("decimal(38,4)").alias("net"),
+    )
+
+
 def customers_without_orders(shoppers, shop_orders, login_attempts) -> DataFrame:
     ids = shoppers.select("id").distinct()
     buyers = shop_orders.select(F.col("customer_id").alias("id")).distinct()
@@ -403,6 +444,18 @@ run_approx_order_value_quantiles = _reader(approx_order_value_quantiles, *_OLP)
 run_stratified_order_sample = _reader(stratified_order_sample, "shop_orders")
 
 
+def run_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table ``fact_sales`` and return it."""
+    t = Tables(spark, folder)
+    facts = fact_sales(
+        t.order_lines, t.shop_orders, t.shoppers, t.products, t.product_categories, t.suppliers, t.coupons
+    )
+    table = f"{run_database(spark, scope=folder)}.fact_sales"
+    replace_table(facts, table, count=False)
+    return spark.table(table)
+
+
+
 # SQL (DuckDB) stating what each report returns.
 _VIEWS = """
 WITH o AS (SELECT id, max(customer_id) AS customer_id, max(created_at) AS created_at FROM shop_orders GROUP BY id),
@@ -588,3 +641,23 @@ ORDER_STATUS_COUNTS_SQL = _VIEWS + """
 SELECT strftime(o.created_at, '%Y-%m') AS month, st.status, COUNT(*) AS orders
 FROM o JOIN st ON o.id = st.id GROUP BY 1, 2
 """
+
+FACT_SALES_SQL = """
+WITH o AS (SELECT id, MAX(customer_id) AS customer_id, MAX(created_at) AS created_at FROM shop_orders GROUP BY 1),
+p AS (SELECT id, MAX(price) AS price, MAX(category_id) AS category_id, MAX(supplier_id) AS supplier_id FROM products GROUP BY 1),
+c AS (SELECT id, MAX(discount_percent) AS percent FROM coupons GROUP BY 1),
+l AS (SELECT l.*, CASE WHEN NOT isnan(coupon_id) THEN CAST(coupon_id AS BIGINT) END AS coupon,
+             COALESCE(amount, 0) AS quantity FROM order_lines l),
+f AS (SELECT l.*, o.customer_id, o.created_at, p.id AS product, p.category_id, p.supplier_id, c.id AS known_coupon,
+             CAST(quantity * COALESCE(price, 0) AS DECIMAL(20,2)) AS gross, COALESCE(percent, 0) AS percent
+      FROM l LEFT JOIN o ON o.id = l.order_id LEFT JOIN p ON p.id = l.product_id LEFT JOIN c ON c.id = l.coupon)
+SELECT id AS line_id, order_id, CAST(created_at AS DATE) AS order_date,
+       CASE WHEN customer_id IN (SELECT id FROM shoppers) THEN customer_id ELSE -1 END AS customer_id,
+       COALESCE(product, -1) AS product_id,
+       CASE WHEN category_id IN (SELECT id FROM product_categories) THEN category_id ELSE -1 END AS category_id,
+       CASE WHEN supplier_id IN (SELECT id FROM suppliers) THEN supplier_id ELSE -1 END AS supplier_id,
+       CASE WHEN coupon IS NOT NULL THEN COALESCE(known_coupon, -1) END AS coupon_id, quantity,
+       CAST(gross AS DECIMAL(38,2)) AS gross, CAST(CAST(gross * 100 AS BIGINT) * percent / 10000.0 AS DECIMAL(38,4)) AS discount,
+       CAST(CAST(gross * 100 AS BIGINT) * (100 - percent) / 10000.0 AS DECIMAL(38,4)) AS net
+FROM f
+"""

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The raw exports of the shop, as its load jobs receive them.
 SHOP_TABLES = (
     "shoppers",
+    "shopper_records",
     "login_attempts",
     "shop_orders",
+    "status_changes",
     "order_lines",
     "payments",
     "reviews",

@@ -6,10 +6,12 @@ import itertools
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from emporia.operators.graph import bipartite_components
-from emporia.operators.quantiles import lower_median
+from emporia.operators.quantiles import medians
 from emporia.operators.ranking import rank_desc, top_rank_desc, worse_share
 from emporia.operators.sequences import latest_before, longest_runs, sessionize
 from emporia.plans.baskets import pair_counts
@@ -136,14 +138,17 @@ def test_ranks_of_empty_and_endless_values(spark):
     assert {r.k: r.rank for r in got} == {2: 1, 1: 2, 4: 3, 6: 3, 3: 5, 5: None}
 
 
-def test_lower_median(spark):
+@pytest.mark.parametrize("width", [0.5, 3, 1000])
+def test_medians(spark, width):
     rnd = random.Random(6)
-    rows = [(rnd.choice(["x", "y", "z"]), rnd.choice([None, 1.0, 2.5, 2.5, 7.0, 9.0])) for _ in range(99)]
-    got = {r.g: r.m for r in lower_median(spark.createDataFrame(rows, "g string, v double"), "g", "v", "m").collect()}
-    for g in "xyz":
+    rows = [(rnd.choice(["x", "y", None]), rnd.choice([None, -4.0, 1.0, 2.5, 2.5, 7.0, 9.0])) for _ in range(99)]
+    rows += [("one", 5.0), ("two", 1.0), ("two", 8.0), ("none", None)]
+    found = medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", width).collect()
+    expected = {}
+    for g in {g for g, _ in rows} - {"none"}:
         vals = sorted(v for h, v in rows if h == g and v is not None)
-        if vals:
-            assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+        expected[g] = (vals[(len(vals) - 1) // 2], vals[len(vals) // 2])
+    assert {r.g: (r.lower, r.upper) for r in found} == expected
 
 
 def test_components_match_union_find(spark):

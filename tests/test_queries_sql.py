@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from emporia.plans import baskets, history, logins, payments, primitives, quality, reviews, sales
+from emporia.plans import baskets, customers, fulfilment, history, logins, payments, primitives, quality, reviews, sales
 from oracle import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
-MODULES = (logins, sales, payments, reviews, quality, history, baskets, primitives)
+MODULES = (logins, sales, payments, reviews, quality, history, baskets, primitives, customers, fulfilment)
 
 
 def cases():
