@@ -308,6 +308,9 @@ def test_repeated_lines(spark, docs, nothing):
     assert found[1].text == rows[1][1] and found[1].n_removed == 0
     assert (found[3].text, found[4].text, found[5].text, found[6].text) == ("alone", None, "", "")
     assert found[2].text.split("\n")[-1] == "---" and other not in found[2].text
+    # Other signs between the same words move no bit of the hash.
+    marked = spark.createDataFrame([(1, other), (2, other.replace(" ", ", ", 3) + "!")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in lines.without_repeated_lines(marked).collect()} == {1: 0, 2: 1}
     assert lines.without_repeated_lines(docs).count() == docs.count()
     assert lines.without_repeated_lines(nothing).count() == 0
 
