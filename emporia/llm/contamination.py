@@ -1,8 +1,10 @@
 """Documents that contain passages of a benchmark, also edited ones.
 
-Rare n-grams of the benchmark items are the seeds: where a document has one,
+The n-grams of the benchmark items are the seeds: where a document has one,
 the words around it are aligned with the item (Smith-Waterman), which scores
-copies with changed, added and missing words.  All documents are read whole;
+copies with changed, added and missing words.  Places that hold too few of the
+item's words for any alignment to reach the asked similarity are passed over,
+so frequent seeds cost little.  All documents are read whole;
 the benchmark is taken in blocks of bounded size, each held against every
 document.
 """
@@ -53,16 +55,14 @@ def align(item: np.ndarray, window: np.ndarray) -> float:
 class Seeds:
     """Seed look-up for a block of benchmark items."""
 
-    def __init__(self, items: list[np.ndarray], used: np.ndarray | None = None):
-        """``items`` are word hashes; ``used`` chooses among the sorted seeds."""
+    def __init__(self, items: list[np.ndarray]):
+        """``items`` are word hashes."""
         grams = [ngram_hashes(words, SEED_WORDS) for words in items]
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])
         values = np.concatenate(grams or [np.zeros(0, np.uint64)])
         order = np.argsort(values, kind="stable")
         self.items, self.values, self.owner, self.place = items, values[order], owner[order], place[order]
-        if used is not None:
-            self.values, self.owner, self.place = self.values[used], self.owner[used], self.place[used]
         self.distinct = np.unique(self.values)
         self.likely = np.zeros(1 << 22, bool)
         self.likely[self.distinct & np.uint64((1 << 22) - 1)] = True
@@ -83,31 +83,42 @@ class Seeds:
         inside = at + SEED_WORDS <= bounds[np.searchsorted(bounds, at, "right")]
         return words, bounds, at[inside], number[inside]
 
-    def matches(self, words: np.ndarray, bounds: np.ndarray, at: np.ndarray, number: np.ndarray) -> Iterator[tuple]:
-        """(text, item, similarity) of every text and item that share a seed."""
-        first = np.searchsorted(self.values, self.distinct[number], "left")
-        count = np.searchsorted(self.values, self.distinct[number], "right") - first
-        entry = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        at = np.repeat(at, count)
+    def matches(self, texts: pa.Array, min_similarity: float) -> Iterator[tuple]:
+        """(text, item, similarity) of every text and item that share a seed and
+        are at least so similar."""
+        words, bounds, at, number = self.found(texts)
         text = np.searchsorted(bounds, at, "right") - 1
-        begin = at - self.place[entry]
-        order = np.lexsort((begin, self.owner[entry], text))
-        text, item, begin = text[order], self.owner[entry][order], begin[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
-        for group in np.split(np.arange(len(text)), np.flatnonzero(new)[1:]) if len(text) else []:
-            t, i = int(text[group[0]]), int(item[group[0]])
-            size = len(self.items[i])
-            slack = size // 4 + 1
-            best, reach = 0.0, -1
-            for start in begin[group].tolist():
-                if start <= reach:  # The last window still covers this place.
-                    continue
-                reach = start + slack
-                low = max(start - slack, int(bounds[t]))
-                high = min(reach + size + slack, int(bounds[t + 1]))
-                best = max(best, align(self.items[i], words[low:high]))
-            yield t, i, best
+        # Text by text, as a seed of many items gives an entry for each of them.
+        for hits in np.split(np.arange(len(at)), np.flatnonzero(np.diff(text)) + 1) if len(at) else []:
+            t = int(text[hits[0]])
+            first = np.searchsorted(self.values, self.distinct[number[hits]], "left")
+            count = np.searchsorted(self.values, self.distinct[number[hits]], "right") - first
+            entry = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            begin = np.repeat(at[hits], count) - self.place[entry]
+            order = np.lexsort((begin, self.owner[entry]))
+            item, begin = self.owner[entry][order], begin[order]
+            for group in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1):
+                i = int(item[group[0]])
+                best = self.similarity(self.items[i], begin[group], words, int(bounds[t]), int(bounds[t + 1]), min_similarity)
+                if best >= min_similarity:
+                    yield t, i, best
+
+    @staticmethod
+    def similarity(
+        item: np.ndarray, begin: np.ndarray, words: np.ndarray, low: int, high: int, min_similarity: float
+    ) -> float:
+        """Best alignment of ``item`` with the text ``words[low:high]`` near the
+        sorted places ``begin``; 0 if none can reach ``min_similarity``."""
+        slack = len(item) // 4 + 1
+        best, reach = 0.0, None
+        for start in begin.tolist():
+            if reach is not None and start <= reach:  # The last window still covers this place.
+                continue
+            reach = start + slack
+            window = words[max(start - slack, low) : min(reach + len(item) + slack, high)]
+            if np.isin(item, window).sum() / len(item) >= min_similarity:  # No alignment matches more words.
+                best = max(best, align(item, window))
+        return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -116,12 +127,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
 
     The similarity is the share of the item's words found in order in the best
     local alignment.  Words are runs of letters and digits without regard to
-    the case of A-Z.  Of every item the rarer half of its five-word seeds that
-    occur in the documents is followed, ties included.  Items of fewer than
-    five words are too short to tell from chance and match nothing; null texts
-    are empty; repeated rows are reported as often as they occur.
+    the case of A-Z.  Every document that shares five words in a row with an item
+    is compared with it.  Items of fewer than five words are too short to tell
+    from chance and match nothing; null texts are empty; repeated rows are
+    reported as often as they occur.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text_key(docs["text"]).alias("text_key"), F.col("text").cast("string").alias("text")
     )
@@ -135,43 +145,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     found = None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        result = _one_block(spark, rows, [r.item_id for r in some], [r.text for r in some], min_similarity)
+        result = _one_block(rows, [r.item_id for r in some], [r.text for r in some], min_similarity)
         found = result if found is None else found.union(result)
     return found
 
 
-def _one_block(
-    spark: SparkSession, rows: DataFrame, item_ids: list[int], texts: list[str], min_similarity: float
-) -> DataFrame:
+def _one_block(rows: DataFrame, item_ids: list[int], texts: list[str], min_similarity: float) -> DataFrame:
     words, bounds = word_hashes(pa.array(texts, pa.string()), ALPHANUMERIC)
     items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = Seeds(items)
-        total = np.zeros(len(seeds.distinct), np.int64)
-        for batch in batches:
-            for some in text_blocks(batch):
-                total += np.bincount(seeds.found(some.column("text"))[3], minlength=len(total))
-        number = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(total[number])], names=["seed", "n"])
-
-    counted = rows.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    seeds = Seeds(items)
-    frequency = np.zeros(len(seeds.distinct), np.int64)
-    for row in counted.collect():  # At most one row per seed of the block.
-        frequency[row.seed] = row.n
-    frequency = frequency[np.searchsorted(seeds.distinct, seeds.values)]
-    used = np.zeros(len(frequency), bool)
-    present = np.flatnonzero(frequency)
-    present = present[np.argsort(seeds.owner[present], kind="stable")]
-    for own in np.split(present, np.flatnonzero(np.diff(seeds.owner[present])) + 1):
-        used[own] = frequency[own] <= np.median(frequency[own]) if len(own) else False
-
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare = Seeds(items, used)
+        seeds = Seeds(items)
         for batch in batches:
             for some in text_blocks(batch):
-                hits = [h for h in rare.matches(*rare.found(some.column("text"))) if h[2] >= min_similarity]
+                hits = list(seeds.matches(some.column("text"), min_similarity))
                 at = pa.array([h[0] for h in hits], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -273,6 +273,17 @@ def test_contamination_finds_copies_and_edited_copies(spark, docs, nothing):
     assert contamination.without_contamination(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_contamination_finds_an_edited_copy_beside_an_unedited_one(spark):
+    rng = random.Random(18)
+    item = sentence(rng, 40).split()
+    edited = [w if k % 6 else "changed" for k, w in enumerate(item)]  # 7 of 40 words
+    rows = [(k, f"{sentence(rng, 50)} {' '.join(t)} {sentence(rng, 50)}") for k, t in enumerate([item, edited])]
+    some = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in contamination.contaminated(some, benchmark).collect()}
+    assert found == {0: 1.0, 1: pytest.approx(33 / 40, abs=0.026)}
+
+
 def test_main_text_of_made_up_pages(spark):
     rng = random.Random(7)
 
