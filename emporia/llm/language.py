@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm.tokens import text_blocks, text_column
 
-# Sample per language: whole documents, at most so many and each at most so long.
+# Sample per language: at most so many documents, and of each at most so many characters.
 SAMPLE_DOCUMENTS = 16
 SAMPLE_CHARS = 4000
 
@@ -139,7 +139,8 @@ def fit_language_model(docs: DataFrame, labelled: Column | None = None) -> Langu
     """Learn from a bounded sample of the labelled rows of ``docs`` (text, lang).
 
     Takes up to SAMPLE_DOCUMENTS documents of each language, those of at most
-    SAMPLE_CHARS characters first, in the order of a hash of their text.
+    SAMPLE_CHARS characters first, in the order of a hash of their text.  Of
+    longer ones it takes SAMPLE_CHARS characters from the first letter on.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if labelled is not None:
@@ -151,7 +152,9 @@ def fit_language_model(docs: DataFrame, labelled: Column | None = None) -> Langu
     )
     keys = [r.key for r in chosen.select("key").collect()]
     samples: dict[str, dict[int, str]] = {}
-    for row in known.where(F.col("key").isin(keys)).dropDuplicates(["lang", "key"]).collect():
+    stretch = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, SAMPLE_CHARS)
+    stretch = F.when(F.col("size") <= SAMPLE_CHARS, F.col("text")).otherwise(stretch).alias("text")
+    for row in known.where(F.col("key").isin(keys)).select("lang", "key", stretch).dropDuplicates(["lang", "key"]).collect():
         samples.setdefault(row.lang, {})[row.key] = row.text
     return LanguageModel.fit({lang: [texts[k] for k in sorted(texts)] for lang, texts in samples.items()})
 

@@ -203,6 +203,17 @@ def test_language_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in language.identify_language(asked, nobody).collect()} == {"und"}
 
 
+def test_language_is_learnt_from_stretches_of_long_texts(spark):
+    rng = random.Random(15)
+    letters = {"x": "abcdefg", "y": "tuvwxyz"}
+    rows = [(lang, "1 " * 5000 + sentence(rng, 5000, some)) for lang, some in letters.items()]
+    model = language.fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ["x", "y"]
+    assert np.allclose(model.weights, math.log2(language.SAMPLE_CHARS + 2))
+    bits, _ = model.bits(pa.array([sentence(rng, 30, some) for some in letters.values()]))
+    assert bits.argmin(0).tolist() == [0, 1]
+
+
 def test_phrases_match_greedy_parsing():
     rng = random.Random(4)
     sample = "".join(rng.choices("abc ", k=300))
