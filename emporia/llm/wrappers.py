@@ -55,6 +55,9 @@ ASIDE_WORDS = frozenset(
     "disqus footer login masthead menu nav navbar navigation newsletter notice popup promo related search share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Elements around whole pages or articles, and words that tell what such an element has or lacks.
+PAGE = frozenset("html body main article".split())
+STATE_WORDS = frozenset("has no with without".split())
 
 MAX_DEPTH = 150
 BROADCAST_BYTES = 32_000_000  # Larger wrapper tables are joined by a shuffle.
@@ -231,21 +234,64 @@ def constant(node: Node) -> bool:
     return node.pages > 2 and node.votes >= 0.8 * node.pages
 
 
-def content_region(wrapper: Node) -> list[str]:
-    """Names from the root to the container of most of the varying text."""
+def varying(node: Node, inside: bool, path: tuple, frames: set[tuple]) -> int:
+    """Length of the text that differs between pages, without asides."""
+    if path not in frames and is_aside(node.name, inside):
+        return 0
+    inside = inside or node.name.split(" ")[0] in ("article", "main")
+    below = sum(varying(c, inside, (*path, c.name), frames) for c in node.children)
+    return (0 if constant(node) else node.chars) + below
+
 
-    def varying(node: Node, inside: bool) -> int:
-        if is_aside(node.name, inside):
-            return 0
+def article_frames(wrapper: Node) -> set[tuple]:
+    """Paths of elements that are named like asides but hold the article, such
+    as a body of class ``has-sidebar`` or a form around the page.
+
+    These hold more of the varying text than all that is outside of asides.
+    Comments may be longer than the article, so an element other than a form
+    counts only where no varying text is left outside of asides.  Banners and
+    search forms of a page without article are told by what is in them.
+    """
+    frames: set[tuple] = set()
+
+    def asides(node: Node, inside: bool, path: tuple) -> Iterator[tuple[int, tuple]]:
+        if path not in frames and is_aside(node.name, inside):
+            tag, *words = node.name.split(" ")
+            if tag == "form" and ASIDE_WORDS.isdisjoint(words):
+                frame = node.pages > 2 or holds(node, {"p", "h1", "main", "article"})
+            else:
+                frame = not left and (tag in PAGE or not STATE_WORDS.isdisjoint(words) or holds(node, {"h1", "main"}))
+            if frame:
+                size = varying(node, inside, path, frames | {path})
+                yield size or (0 if left else whole(node)), path
+            return
         inside = inside or node.name.split(" ")[0] in ("article", "main")
-        return (0 if constant(node) else node.chars) + sum(varying(c, inside) for c in node.children)
+        for child in node.children:
+            yield from asides(child, inside, (*path, child.name))
 
+    def holds(node: Node, tags: set[str]) -> bool:
+        return any(c.name.split(" ")[0] in tags or holds(c, tags) for c in node.children)
+
+    def whole(node: Node) -> int:
+        return (0 if constant(node) else node.chars) + sum(map(whole, node.children))
+
+    while True:
+        left = varying(wrapper, False, (), frames)
+        size, path = max(asides(wrapper, False, ()), default=(0, ()))
+        if size <= left:
+            return frames
+        frames.add(path)
+
+
+def content_region(wrapper: Node, frames: set[tuple]) -> list[str]:
+    """Names from the root to the container of most of the varying text."""
     path, node, inside = [], wrapper, False
     while True:
         inside = inside or node.name.split(" ")[0] in ("article", "main")
-        total = varying(node, inside)
-        best = max(node.children, key=lambda c: varying(c, inside), default=None)
-        if not total or best is None or best.name.split(" ")[0] not in CONTAINERS or varying(best, inside) < 0.8 * total:
+        total = varying(node, inside, tuple(path), frames)
+        sizes = [varying(c, inside, (*path, c.name), frames) for c in node.children]
+        best = node.children[sizes.index(max(sizes))] if sizes else None
+        if not total or best is None or best.name.split(" ")[0] not in CONTAINERS or max(sizes) < 0.8 * total:
             return path
         path.append(best.name)
         node = best
@@ -261,7 +307,9 @@ def main_text(page: str | None, wrapper: Node | None) -> str:
         if known is None:
             continue
         region, inside = root, False
-        for name in content_region(known):
+        frames = article_frames(known)
+        path = content_region(known, frames)
+        for name in path:
             region = next((c for c in region.children if c.name == name), None)
             if region is None:
                 break
@@ -271,15 +319,16 @@ def main_text(page: str | None, wrapper: Node | None) -> str:
         fixed = {id(b) for a, b in match(known, root)[1] if constant(a)} if known is not root else set()
         kept: set[int] = set()
 
-        def keep(node: Node, inside: bool) -> None:
+        def keep(node: Node, inside: bool, path: tuple) -> None:
             if id(node) not in fixed:
                 kept.add(id(node))
             inside = inside or node.name.split(" ")[0] in ("article", "main")
             for child in node.children:
-                if not is_aside(child.name, inside):
-                    keep(child, inside)
+                below = (*path, child.name)
+                if below in frames or not is_aside(child.name, inside):
+                    keep(child, inside, below)
 
-        keep(region, inside)
+        keep(region, inside, tuple(path))
         text = "\n".join(text for node, text in blocks if id(node) in kept)
         if text:
             return text

@@ -320,6 +320,34 @@ def test_main_text_of_made_up_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("<body class='has-sidebar'><div>", "</div></body>"),
+        ("<body><div class='content no-comments'>", "</div></body>"),
+        ("<body><p>{k} May</p><form action=/><div>", "</div></form></body>"),
+        ("<body class='has-sidebar'><form><div class='no-comments'>", "</div></form></body>"),
+    ],
+)
+def test_main_text_inside_elements_named_like_asides(before, after):
+    rng = random.Random(17)
+    articles = [sentence(rng, 60) for _ in range(5)]
+    aside = "<div class=sidebar><p>{}</p></div><form class=search>Find</form>"
+    pages = [f"<html>{before.format(k=k)}<p>{a}</p>{aside.format(sentence(rng, 9))}{after}</html>" for k, a in enumerate(articles)]
+    wrapper, *others = (wrappers.page_votes(wrappers.parse(page)[0]) for page in pages)
+    for other in others:
+        wrappers.merge(wrapper, other)
+    assert [wrappers.main_text(page, wrapper) for page in pages] == [" ".join(a.split()) for a in articles]
+
+
+def test_main_text_is_not_the_longer_comments():
+    rng = random.Random(19)
+    article, comments = sentence(rng, 20), sentence(rng, 400)
+    page = f"<body class='has-sidebar'><div><p>{article}</p></div><div class=comments><p>{comments}</p></div></body>"
+    assert wrappers.main_text(page, None) == " ".join(article.split())
+    assert wrappers.main_text("<body><div class=ad>Buy</div><form>Find</form><footer>Us</footer></body>", None) == ""
+
+
 def test_repeated_lines(spark, docs, nothing):
     rng = random.Random(6)
     line, other = sentence(rng, 300), sentence(rng, 20)
