@@ -5,6 +5,7 @@ conversations, and a ``run_…(spark, folder)`` entry that applies it to the
 tables of a folder:
 
 tokens         Token ids of whole texts, each distinct word encoded once.
+subwords       Byte-pair encoding by speculation, and decoding.
 token_files    Bit-packed token files with block offsets and random access.
 packing        Best-fit packing of documents into fixed-length sequences.
 wrappers       Main text of web pages by per-host wrapper induction.

@@ -74,19 +74,20 @@ def word_starts(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes Arrow columns of texts; ``end_id`` is appended to each text.
+    """Encodes Arrow columns of texts; ``end_id``, if any, is appended to each text.
 
     ``max_words`` bounds the remembered words: beyond it they are forgotten
-    and encoded again when met, so only time depends on it.  Strings that
-    look like special tokens are ordinary text.
+    and encoded again when met, so only time depends on it.  The strings of
+    special tokens become their ids, as in the library.
     """
 
-    def __init__(self, path: str, end_id: int, max_words: int = 800_000):
+    def __init__(self, path: str, end_id: int | None = None, max_words: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
         self.end_id = end_id
         self.max_words = max_words
         self._forget()
@@ -97,14 +98,17 @@ class TextEncoder:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
+    def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row, and the number of ids of each."""
+        found = self.tokenizer.encode_batch([words], is_pretokenized=True, add_special_tokens=False)[0]
+        return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
     def _learn(self, words: list[str]) -> None:
         for first in range(0, len(words), 50_000):
-            some = words[first : first + 50_000]
-            found = self.tokenizer.encode_batch([some], is_pretokenized=True, add_special_tokens=False)[0]
-            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+            ids, lengths = self.tokens(words[first : first + 50_000])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.array(found.ids, np.int32)])
+            self.ids = np.concatenate([self.ids, ids])
 
     def _number(self, words: list[str]) -> np.ndarray:
         if len(self.numbers) > self.max_words:
@@ -126,6 +130,8 @@ class TextEncoder:
         per_text = np.diff(before[np.searchsorted(starts, places)])
         # Each id's place in the table of known words.
         from_table = np.repeat(self.starts[numbers] - before[:-1], lengths) + np.arange(before[-1])
+        if self.end_id is None:
+            return self.ids[from_table], per_text
         body = np.ones(int(before[-1]) + len(texts), bool)
         body[np.cumsum(per_text + 1) - 1] = False
         out = np.full(len(body), self.end_id, np.int32)

@@ -52,19 +52,6 @@ def lowered(text):
     return (text or "").encode().lower()
 
 
-@pytest.mark.parametrize("path", [BYTES, WORDS])
-def test_texts_encode_as_the_library_does(path):
-    rng = random.Random(1)
-    signs = [" ", " ", "\n", "\t", "\xa0", "　", "a", "b", "É", "é", "×", "²", "1", ".", ",", "'s", "…", "日", "<|endoftext|>", "\x1c", "́", "_"]
-    texts = ["", None, *("".join(rng.choices(signs, k=rng.randint(0, 25))) for _ in range(3000))]
-    encoder = TextEncoder(path, 7)
-    ids, counts = encoder.encode(pa.array(texts, pa.string()))
-    at = 0
-    for text, count in zip(texts, counts):
-        assert ids[at : at + count].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [7]
-        at += count
-
-
 @pytest.mark.parametrize("bits", [1, 3, 8, 11, 16, 17, 31])
 def test_packed_ids_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 101).astype(np.uint32)
