@@ -235,25 +235,22 @@ class Merges:
         return tokens, np.bincount(word, minlength=len(words))
 
 
+def _spec(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class SpeculativeEncoder(TextEncoder):
-    """Encodes and decodes columns of texts with one vocabulary file."""
+    """Encodes columns of texts with one vocabulary file."""
 
     def __init__(self, path: str):
-        super().__init__(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        super().__init__(path, max_words=250_000)
+        spec = _spec(path)
         self.merges = Merges(spec["model"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in spec["added_tokens"]):
             raise ValueError("special tokens that depend on the text around them are not supported")
         self.split = re.compile("|".join(sorted(map(re.escape, self.added), key=len, reverse=True)) or r"(?!)")
-        decoder = spec.get("decoder")
-        if decoder and decoder["type"] != "ByteLevel":
-            raise ValueError(f"decoder {decoder['type']} is not supported")
-        self.separator = b"" if decoder else b" "
-        names = {i: t for t, i in spec["model"]["vocab"].items()} | {i: t for t, i in self.added.items()}
-        self.pieces = np.full(max(names) + 1, b"", object)
-        self.pieces[list(names)] = [bytes(map(BYTE_OF_SYMBOL.get, t)) if decoder else t.encode() for t in names.values()]
 
     def _words(self, text: str) -> list[str]:
         if self.tokenizer.normalizer is not None:
@@ -287,17 +284,31 @@ class SpeculativeEncoder(TextEncoder):
         ends = np.cumsum(counts)
         return out.astype(np.int32), sums[ends] - sums[ends - counts]
 
+
+class Decoder:
+    """Texts of ids: tokens joined by blanks or, if the vocabulary file names a
+    byte-level decoder, the bytes they stand for.  Special tokens are written out."""
+
+    def __init__(self, path: str):
+        spec = _spec(path)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        decoder = spec.get("decoder")
+        if decoder and decoder["type"] != "ByteLevel":
+            raise ValueError(f"decoder {decoder['type']} is not supported")
+        self.separator = b"" if decoder else b" "
+        self.pieces = np.full(max(names) + 1, b"", object)
+        self.pieces[list(names)] = [bytes(map(BYTE_OF_SYMBOL.get, t)) if decoder else t.encode() for t in names.values()]
+
     def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; special tokens are written out."""
         return self.separator.join(self.pieces[ids].tolist()).decode("utf-8", "replace")
 
 
-def _encoder(path: str) -> SpeculativeEncoder:
-    """The encoder of this Python worker, with the words of its earlier tasks."""
+def _kept(kind: type, path: str) -> SpeculativeEncoder | Decoder:
+    """The encoder or decoder of this Python worker, with what it learnt in earlier tasks."""
     state = worker_state()
-    if ("subwords", path) not in state:
-        state["subwords", path] = SpeculativeEncoder(path)
-    return state["subwords", path]
+    if (kind.__name__, path) not in state:
+        state[kind.__name__, path] = kind(path)
+    return state[kind.__name__, path]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -310,7 +321,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = _kept(SpeculativeEncoder, tokenizer)
         for batch in batches:
             for rows in text_blocks(batch):
                 ids, counts = encoder.encode(rows.column("text"))
@@ -335,12 +346,12 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     others = [f for f in encoded.schema if f.name not in ("ids", "text")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        decoder = _kept(Decoder, tokenizer)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 rows = batch.slice(first, 256)
                 texts = [
-                    None if ids is None else encoder.decode(np.frombuffer(ids, "<u4")) for ids in rows.column("ids").to_pylist()
+                    None if ids is None else decoder.decode(np.frombuffer(ids, "<u4")) for ids in rows.column("ids").to_pylist()
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(f.name) for f in others), pa.array(texts, pa.string())],

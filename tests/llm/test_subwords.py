@@ -32,13 +32,12 @@ def made_up_texts():
 @pytest.mark.parametrize("path", VOCABULARIES)
 @pytest.mark.parametrize("kind", [subwords.SpeculativeEncoder, TextEncoder])
 def test_ids_are_those_of_the_library(path, kind):
-    library, encoder, texts = Tokenizer.from_file(path), kind(path), made_up_texts()
+    library, encoder, decoder, texts = Tokenizer.from_file(path), kind(path), subwords.Decoder(path), made_up_texts()
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
     for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert found.tolist() == expected, text
-        if kind is subwords.SpeculativeEncoder:
-            assert encoder.decode(found) == library.decode(expected, skip_special_tokens=False)
+        assert decoder.decode(found) == library.decode(expected, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("path", VOCABULARIES)
