@@ -244,7 +244,7 @@ class SpeculativeEncoder(TextEncoder):
     """Encodes columns of texts with one vocabulary file."""
 
     def __init__(self, path: str):
-        super().__init__(path, max_words=250_000)
+        super().__init__(path, max_words=150_000)
         spec = _spec(path)
         self.merges = Merges(spec["model"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
