@@ -16,6 +16,7 @@ ngram_model    Compact n-gram language model and document scores.
 tool_calls     Tool calls linked to results and written as canonical JSON.
 contamination  Documents that contain benchmark passages.
 fingerprints   Near-duplicates by SimHash fingerprints.
+spelling       Spelling variants of words.
 whitening      Uncorrelated components of embeddings.
 components     Connected components of large link tables.
 """
