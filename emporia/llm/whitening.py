@@ -259,7 +259,8 @@ def run_whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         error = float(np.abs(found - np.eye(len(shares))).max())
     apart = F.zip_with("steps", F.lit(sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(count)), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+    measured = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(count).cast("long").alias("n"),
