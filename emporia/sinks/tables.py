@@ -71,27 +71,36 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return spark.table(name).count() if count else None
 
 
-def replace_partitions(df: DataFrame, name: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, name: str, partition_by: str, values: list[str] | None = None) -> None:
     """Replace, in table ``name`` (partitioned by ``partition_by``), exactly
     the partitions that rows of ``df`` fall into; other partitions stay.
 
+    ``values`` names partitions that ``df`` stands for as a whole: those of
+    them without rows are dropped.
+
     ``df`` may read the table itself: it is written to a staging table
     first, so a failed write leaves the table as it was, and then inserted
     with dynamic partition overwrite.  The table is created if absent.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        replace_table(df, name, partition_by=[partition_by], count=False)
+        # Few files per partition; a large one is still written by many tasks.
+        replace_table(df.hint("rebalance", partition_by), name, partition_by=[partition_by], count=False)
         return
     columns = spark.table(name).columns
     staging = f"{name}__stage_{uuid.uuid4().hex[:8]}"
-    replace_table(df, staging, partition_by=[partition_by], count=False)
+    replace_table(df, staging, count=False)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     # Dynamic mode replaces only the partitions present in the written rows.
     spark.conf.set(key, "dynamic")
     try:
-        spark.table(staging).select(*columns).write.insertInto(name, overwrite=True)
+        staged = spark.table(staging).select(*columns)
+        staged.hint("rebalance", partition_by).write.insertInto(name, overwrite=True)
+        if values:
+            filled = {str(r[0]) for r in staged.select(partition_by).distinct().collect()}
+            for value in sorted(set(values) - filled):
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_by} = '{value}')")
     finally:
         spark.conf.set(key, previous)
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
