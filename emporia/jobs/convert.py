@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from emporia.functions.text import CONVERSION_TOKENS
 from emporia.schemas import PAYMENTS_AVRO
 from emporia.sinks.files import is_complete, write_avro, write_csv, write_json_arrays, write_parquet, write_workbooks
 from emporia.sources.excel import read_workbooks
 from emporia.sources.files import list_files
-from emporia.sources.readers import avro_format, infer_text_types, read_csv, read_csv_text, read_json_any
+from emporia.sources.readers import avro_format, infer_text_types, read_csv, read_csv_inferred, read_csv_text, read_json_any
 
 CONCURRENT_JOBS = 4
 
@@ -48,8 +49,7 @@ def convert_csv_to_parquet(spark: SparkSession, inputs: str | list[str], output_
     def convert(path: str) -> str:
         out = f"{output_dir.rstrip('/')}/{_stem(path)}.parquet"
         if not is_complete(out):
-            df = read_csv(spark, path)
-            write_parquet(df.select(*[F.col(f.name).cast(f.dataType) for f in infer_text_types(df).fields]), out)
+            write_parquet(read_csv_inferred(spark, path, CONVERSION_TOKENS), out)
         return out
 
     outputs = _each(files, convert)
@@ -66,7 +66,7 @@ def convert_csv_to_avro(
     def convert(path: str) -> str:
         out = f"{output_dir.rstrip('/')}/{_stem(path)}.avro"
         if not is_complete(out):
-            write_avro(read_csv(spark, path), out, avro_schema)
+            write_avro(read_csv(spark, path, tokens=CONVERSION_TOKENS), out, avro_schema)
         return out
 
     outputs = _each(files, convert)
@@ -124,15 +124,16 @@ def convert_json_folder_to_csv(spark: SparkSession, input_dir: str, output_dir:
             write_csv(read_json_any(spark, path), out)
 
     _each(files, convert)
-    # Listings skip marker files, so find the CSV outputs by their parts.
+    # A finished output is a folder with a marker, which listings skip, or a plain file.
     parts = list_files(spark, output_dir, glob="*.csv")
-    dirs = sorted({d for d in (os.path.dirname(p) for p in parts) if is_complete(d)})
+    folders = ((p, os.path.dirname(p)) for p in parts)
+    outputs = sorted(p for p in {d if d.endswith(".csv") else p for p, d in folders} if is_complete(p))
     counts = [
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(d)
-        .select(F.lit(_stem(d)).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("rows"))
-        for d in dirs if d.endswith(".csv")
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(p)
+        .select(F.lit(_stem(p)).alias("stem")).groupBy("stem").agg(F.count(F.lit(1)).alias("rows"))
+        for p in outputs
     ]
-    stems = spark.createDataFrame([(_stem(d),) for d in dirs if d.endswith(".csv")], "stem string")
+    stems = spark.createDataFrame([(_stem(p),) for p in outputs], "stem string")
     if not counts:
         return stems.withColumn("rows", F.lit(0).cast("bigint"))
     return stems.join(_union(counts), "stem", "left").select("stem", F.coalesce("rows", F.lit(0)).alias("rows"))

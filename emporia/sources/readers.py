@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
@@ -82,34 +82,40 @@ def read_csv(
     return _cast_all(merged, schema)
 
 
+def _fitting(c: Column) -> dict[str, Column]:
+    """For each type, whether a field can have it without being altered.
+
+    Numbers are plain digits without extra leading zeros, so that codes such as
+    00123, 12D or 1e5 stay text, within 64 bits or, with decimals, the 15 digits
+    that a double always keeps.  Times are complete and at most as fine as
+    microseconds; 2024-01 is no time.
+    """
+    number = r"^-?(0|[1-9]\d*)"
+    digits = F.length(F.regexp_replace(F.regexp_replace(c, r"[-.]", ""), "^0+", ""))
+    time = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?$"
+    return {
+        "bigint": c.rlike(number + "$") & (c.try_cast("bigint").cast("string") == c),
+        "double": c.rlike(number + r"(\.\d+)?$") & (digits <= 15),
+        "boolean": c.isin("true", "false"),
+        "timestamp_ntz": c.rlike(time) & c.try_cast("timestamp_ntz").isNotNull(),
+    }
+
+
 def infer_text_types(df: DataFrame) -> StructType:
-    """Narrowest type per text column that every non-NULL value casts to:
-    bigint, double, boolean, timestamp (zoneless) or string.  One
-    aggregation over the data.  Only ``true`` and ``false`` are booleans and
-    only plain or exponent notation is a number, so codes such as ``F``, ``Y``
-    or ``12D`` stay text."""
-    written = {
-        "bigint": r"^\s*[+-]?\d+\s*$",
-        "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
-        "boolean": r"^\s*(?i:true|false)\s*$",
-        "timestamp_ntz": r"\d",
+    """The first type per text column that all its non-NULL fields fit: bigint,
+    double, boolean, timestamp (zoneless), else string.  No value changes: only
+    its notation may, as in 1.50 read as 1.5.  One aggregation over the data."""
+    checks = {
+        (k, kind): F.min(F.coalesce(fits, F.lit(False)) | field.isNull())
+        for k, field in enumerate(F.col(f"`{c}`") for c in df.columns)
+        for kind, fits in _fitting(field).items()
     }
-    aggs = []
-    for c in df.columns:
-        aggs.append(F.count(c).alias(f"{c}__n"))
-        for t, pattern in written.items():
-            aggs.append(F.count(F.when(F.col(c).rlike(pattern), F.col(c).try_cast(t))).alias(f"{c}__{t}"))
-    row = df.agg(*aggs).collect()[0]
+    filled = [F.max(F.col(f"`{c}`").isNotNull()).alias(f"filled_{k}") for k, c in enumerate(df.columns)]
+    row = df.agg(*filled, *(check.alias(f"{kind}_{k}") for (k, kind), check in checks.items())).first()
     fields = []
-    for c in df.columns:
-        n = row[f"{c}__n"]
-        chosen = "string"
-        if n > 0:
-            for t in written:
-                if row[f"{c}__{t}"] == n:
-                    chosen = t
-                    break
-        fields.append(StructField(c, _type(chosen), True))
+    for k, c in enumerate(df.columns):
+        kinds = [kind for (j, kind) in checks if j == k and row[f"filled_{k}"] and row[f"{kind}_{k}"]]
+        fields.append(StructField(c, _type(kinds[0] if kinds else "string"), True))
     return StructType(fields)
 
 

@@ -6,14 +6,72 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.functions.text import fold_accents
+from emporia.jobs.convert import convert_csv_to_parquet, convert_json_folder_to_csv
+from emporia.jobs.loads import load_csv_exports
 from emporia.sinks.files import is_complete, write_csv
+from emporia.sinks.tables import run_database
+from emporia.sources.routing import read_by_suffix
 from emporia.sources.readers import infer_text_types, read_csv, read_json_columns, read_json_records, read_parquet
 
 
-def test_codes_stay_text(spark):
-    rows = [("F", "Y", "12D", "true", "7", "1.5e3", None), ("F", "N", "3D", "FALSE", "-8", "2", None)]
-    types = infer_text_types(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string"))
-    assert [f.dataType.simpleString() for f in types] == ["string", "string", "string", "boolean", "bigint", "double", "string"]
+@pytest.mark.parametrize(
+    "fields,expected",
+    [
+        (["12", "-8", "0", None], "bigint"),
+        (["9223372036854775807"], "bigint"),
+        (["9223372036854775808"], "string"),
+        (["12345678901234567890123"], "string"),
+        (["00123", "7"], "string"),
+        (["+5"], "string"),
+        ([" 5"], "string"),
+        (["1.5", "2", "-0.25"], "double"),
+        (["0.000123456789012345"], "double"),
+        (["1.2345678901234567"], "string"),
+        (["1.5e3"], "string"),
+        (["true", "false"], "boolean"),
+        (["true", "FALSE"], "string"),
+        (["F", "F"], "string"),
+        (["12D", "3D"], "string"),
+        (["2024-01-31 10:00:00", "2024-02-29T23:59:59.123456"], "timestamp_ntz"),
+        (["2024-01"], "string"),
+        (["2024-01-31"], "string"),
+        (["2023-02-29 10:00:00"], "string"),
+        (["2024-01-31 10:00:00.1234567"], "string"),
+        ([None], "string"),
+    ],
+)
+def test_types_fit_only_what_they_do_not_alter(spark, fields, expected):
+    rows = spark.createDataFrame([(f,) for f in fields], "`a.b c` string")
+    assert infer_text_types(rows)[0].dataType.simpleString() == expected
+
+
+def test_csv_exports_become_typed_tables(spark, tmp_dir):
+    for name, text in [("a.csv", 'id,zip,at\n1,00123,2024-01-31 10:00:00\n2,NA,\n2,00123,nan\n'), ("b.csv", "x,none\n1.50,\n2,null\n")]:
+        with open(os.path.join(tmp_dir, name), "w") as f:
+            f.write(text)
+    database = run_database(spark, scope="exports")
+    found = load_csv_exports(spark, {"a": [f"{tmp_dir}/a.csv"], "b": [f"{tmp_dir}/b.csv"]}, database)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", "at", "timestamp_ntz", 1, 1), ("a", "id", "bigint", 3, 2), ("a", "zip", "string", 2, 1),
+        ("b", "none", "string", 0, 0), ("b", "x", "double", 2, 2),
+    ]
+    assert read_by_suffix(spark, f"{tmp_dir}/a.csv").schema == spark.table(f"{database}.a").schema
+
+
+def test_conversions_keep_other_words_and_list_plain_files(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    os.makedirs(f"{tmp_dir}/out")
+    with open(f"{tmp_dir}/in/words.csv", "w") as f:
+        f.write("word,n\n#NA,1\n-nan,2\nNA,3\n")
+    assert sorted(str(r.word) for r in convert_csv_to_parquet(spark, f"{tmp_dir}/in", f"{tmp_dir}/out").collect()) == ["#NA", "-nan", "None"]
+    with open(f"{tmp_dir}/in/r0.json", "w") as f:
+        f.write('[{"a": 1}]')
+    with open(f"{tmp_dir}/in/r1.json", "w") as f:
+        f.write('[{"a": 1}, {"a": 2}]')
+    os.makedirs(f"{tmp_dir}/csv")
+    with open(f"{tmp_dir}/csv/r0.csv", "w") as f:
+        f.write("a\n1\n2\n3\n")
+    assert sorted(tuple(r) for r in convert_json_folder_to_csv(spark, f"{tmp_dir}/in", f"{tmp_dir}/csv").collect()) == [("r0", 3), ("r1", 2)]
 
 
 @pytest.mark.parametrize(
