@@ -1,8 +1,9 @@
 """Catalog table sinks with the warehouse's refresh semantics.
 
 * ``replace_table``: full refresh of rows and schema.  The new contents are
-  written to a staging table first and swapped in only after the write
-  succeeded, so a failed load leaves the previous table intact.
+  written to a staging table first and put in place only after the write
+  succeeded.  A failure at any step leaves the previous table, or leaves it
+  where the next refresh or ``restore_table`` finds it.
 * ``materialize_once``: create a table from a query result unless it
   already exists; an existing table keeps its contents.
 * ``create_table``: create an empty typed table unless it exists.
@@ -43,6 +44,47 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+
+
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Bring back the previous contents of ``name`` if a job ended between taking
+    them away and putting the new ones in place."""
+    if not table_exists(spark, name) and table_exists(spark, f"{name}__previous"):
+        spark.sql(f"ALTER TABLE {name}__previous RENAME TO {name}")
+
+
+def _put_in_place(spark: SparkSession, staging: str, name: str, partitioned: bool) -> None:
+    """Make ``staging`` the table ``name``.
+
+    If only the rows change, the table's location is switched in one step of the
+    catalog, so that readers find either all old or all new rows.  A new schema or
+    partitions take two renames; the old table stays until both are done.
+    """
+    if table_exists(spark, name):
+        kept = spark.catalog.listColumns(name)
+        if not partitioned and spark.table(staging).schema == spark.table(name).schema and not any(c.isPartition for c in kept):
+            new, old = _location(spark, staging), _location(spark, name)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+            # The staging table takes the old files with it.
+            spark.sql(f"ALTER TABLE {staging} SET LOCATION '{old}'")
+            spark.sql(f"DROP TABLE {staging}")
+            return
+        spark.sql(f"DROP TABLE IF EXISTS {name}__previous")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}__previous")
+    try:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        if partitioned:
+            # Renaming moves the files; the catalog's partition entries are
+            # rebuilt from the new location.
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception:
+        restore_table(spark, name)
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {name}__previous")
+
+
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, count: bool = True) -> int | None:
     """Replace table ``name`` with the rows and schema of ``df``.
 
@@ -51,6 +93,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     completed write is swapped in.
     """
     spark = df.sparkSession
+    restore_table(spark, name)
     db, _, table = name.rpartition(".")
     staging = f"{db + '.' if db else ''}{table}__staging_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format("parquet")
@@ -62,12 +105,7 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
         if table_exists(spark, staging):
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    if partition_by:
-        # Renaming moves the files; the catalog's partition entries are
-        # rebuilt from the new location.
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    _put_in_place(spark, staging, name, partitioned=bool(partition_by))
     return spark.table(name).count() if count else None
 
 

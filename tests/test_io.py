@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emporia import schemas
 from emporia.jobs.convert import convert_json_folder_to_csv
 from emporia.sinks.files import write_csv, write_json_arrays, write_workbooks
-from emporia.sinks.tables import materialize_once, replace_table, run_database
+from emporia.sinks.tables import materialize_once, replace_table, restore_table, run_database
 from emporia.sources.excel import read_workbooks
 from emporia.sources.readers import read_avro, read_csv, read_csv_text, read_json_any, read_json_columns, read_parquet
 from emporia.sources.routing import read_by_suffix, route_files
@@ -150,6 +150,35 @@ def test_replace_table_keeps_old_table_when_load_fails(spark):
     assert [tuple(r) for r in spark.table(f"{db}.t").collect()] == [(2.5,)]
 
 
+@pytest.mark.parametrize("schema", ["id bigint", "id bigint, extra string"])
+@pytest.mark.parametrize("step", range(1, 7))
+def test_replacing_a_table_may_fail_at_any_step(spark, monkeypatch, schema, step):
+    name = f"{run_database(spark)}.steps_{step}_{len(schema)}"
+    old = spark.createDataFrame([(1,), (2,)], "id bigint")
+    replace_table(old, name)
+    replace_table(old, name)
+    new = spark.createDataFrame([(3, "x")[: schema.count(",") + 1]], schema)
+    run, calls = type(spark).sql, []
+
+    def failing(self, query, *args, **kwargs):
+        if query.startswith(("ALTER", "DROP")):
+            calls.append(query)
+            if len(calls) == step:
+                raise RuntimeError("made-up failure")
+        return run(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", failing)
+        try:
+            replace_table(new, name)
+        except RuntimeError:
+            pass
+    restore_table(spark, name)
+    assert sorted(r.id for r in spark.table(name).collect()) in ([1, 2], [3])
+    replace_table(new, name)
+    assert [r.id for r in spark.table(name).collect()] == [3]
+
+
 def test_materialize_once_keeps_first_result(spark):
     db = run_database(spark, scope="io-once")
     assert materialize_once(spark.createDataFrame([(1,)], "x int"), f"{db}.m")
