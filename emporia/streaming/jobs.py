@@ -19,13 +19,13 @@
 
 ``login_ingest_stream``
     Appends newly arrived login JSON files to the history table exactly
-    once: the file source's checkpoint records which files were taken, and
-    each micro-batch overwrites only its own batch partition, so a replayed
-    batch rewrites the same rows instead of adding them again.
+    once: a ledger of ingested files knows them by their content.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,12 +126,27 @@ def orders_upsert_stream(
     return snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
+def _new_files(spark: SparkSession, paths: list[str], ledger: str) -> DataFrame:
+    """Those of ``paths`` whose content no earlier file had: (source_file, file_digest)."""
+    # Paths of rows are encoded as addresses; readers take them as they are.
+    contents = spark.read.format("binaryFile").load([unquote(p) for p in paths])
+    digests = contents.select(F.col("_metadata.file_path").alias("source_file"), F.sha2("content", 256).alias("file_digest"))
+    files = digests.groupBy("file_digest").agg(F.min("source_file").alias("source_file"))
+    if table_exists(spark, ledger):
+        files = files.join(spark.table(ledger), "file_digest", "left_anti")
+    return files.select("source_file", "file_digest")
+
+
 def login_ingest_stream(
-    spark: SparkSession, landing: str, schema, table_path: str, checkpoint: str, max_files: int = 4
+    spark: SparkSession, landing: str, schema, table: str, checkpoint: str, max_files: int = 4
 ) -> StreamingQuery:
-    """Ingest JSON record files arriving in ``landing`` into the Parquet
-    table at ``table_path`` (partitioned by micro-batch), recording the
-    source file of every row."""
+    """Append JSON record files arriving in ``landing`` to ``table``.
+
+    A file is known by its content: ``{table}_files`` lists the digest, path and time
+    of every ingested file, so a copy under another name or a run with a new
+    checkpoint adds nothing.  Each file is one partition of ``table``; when a batch
+    is repeated after a failure, it writes the same partitions again.
+    """
     files = _file_stream(spark, landing, schema, "json", max_files, multiLine=True)
     rows = files.select(
         "id", "customer_id", "login_successful",
@@ -139,11 +154,16 @@ def login_ingest_stream(
         F.col("_metadata.file_path").alias("source_file"),
     )
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(epoch))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(table_path)
-        )
+    def write(batch: DataFrame, _epoch: int) -> None:
+        spark_, ledger = batch.sparkSession, f"{table}_files"
+        paths = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        if not paths:
+            return
+        new = spark_.createDataFrame(_new_files(spark_, paths, ledger).collect(), "source_file string, file_digest string")
+        if new.isEmpty():
+            return
+        # At most ``max_files`` rows.
+        replace_partitions(batch.join(F.broadcast(new), "source_file"), table, "file_digest")
+        new.withColumn("ingested_at", F.current_timestamp()).write.mode("append").saveAsTable(ledger)
 
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()

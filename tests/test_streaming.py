@@ -109,18 +109,20 @@ def test_login_ingest_takes_each_file_once(spark, tmp_dir):
     for name, text in files.items():
         with open(f"{staging}/{name}", "w") as f:
             f.write(text)
-    table_path, ck = f"{tmp_dir}/history", f"{tmp_dir}/ck"
-    schema = schemas.LOGIN_ATTEMPTS_RAW
+    table = f"{run_database(spark)}.history_{os.path.basename(tmp_dir).replace('-', '_').lower()}"
+
+    def ingest(checkpoint):
+        q = jobs.login_ingest_stream(spark, landing, schemas.LOGIN_ATTEMPTS_RAW, table, f"{tmp_dir}/{checkpoint}")
+        q.processAllAvailable()
+        q.stop()
+        return sorted(r.id for r in spark.table(table).collect())
+
     shutil.copy(f"{staging}/a.json", f"{landing}/a.json")
-    q = jobs.login_ingest_stream(spark, landing, schema, table_path, ck)
-    q.processAllAvailable()
-    q.stop()
-    shutil.copy(f"{staging}/b.json", f"{landing}/b.json")
+    assert ingest("first") == [1, 1]
+    shutil.copy(f"{staging}/b.json", f"{landing}/b b.json")
     shutil.copy(f"{staging}/a.json", f"{landing}/a.json")  # delivered again, same name
-    q = jobs.login_ingest_stream(spark, landing, schema, table_path, ck)
-    q.processAllAvailable()
-    q.stop()
-    got = spark.read.parquet(table_path)
-    assert got.count() == 3
-    assert got.where(F.col("id") == 1).count() == 2
-    assert {os.path.basename(r.source_file) for r in got.select("source_file").distinct().collect()} == {"a.json", "b.json"}
+    shutil.copy(f"{staging}/a.json", f"{landing}/copy of a.json")
+    assert ingest("first") == [1, 1, 2]
+    assert ingest("second") == [1, 1, 2]  # A lost checkpoint reads all files again.
+    known = spark.table(f"{table}_files").collect()
+    assert sorted(os.path.basename(r.source_file) for r in known) == ["a.json", "b%20b.json"]
