@@ -3,6 +3,10 @@
 Each stage takes what the one before kept; its result is written as Parquet
 and reread.  ``run(spark, folder)`` applies all stages to the documents of a
 folder and returns the packed sequences.
+
+Every stage but the last returns all columns of its input, whatever their names.
+Rows with a null ``doc_id`` and repeated rows are documents like others; an empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,9 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.llm.contamination import without_contamination
 from emporia.llm.copies import without_copies
+from emporia.llm.filtering import free_name
 from emporia.llm.fingerprints import without_near_copies
 from emporia.llm.language import UNKNOWN, fit_language_model, identify_language
 from emporia.llm.packing import pack_documents
@@ -20,9 +26,18 @@ from emporia.llm.scratch import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; drops those without any letter."""
-    found = identify_language(docs.select("*"), fit_language_model(docs))
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+    """Documents whose language can be told; drops null texts and those without any letter.
+
+    Documents without ``lang`` get the predicted one.  If no document has a language
+    to learn from, none can be told and all documents stay as they are.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    predicted = free_name(docs, "lang_pred")
+    found = identify_language(docs, model, predicted, free_name(docs, "score"))
+    lang = F.coalesce("lang", predicted).alias("lang")
+    return found.where(found[predicted] != UNKNOWN).select(*(lang if c == "lang" else c for c in docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,14 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as make it differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``decisions`` drops.
 
@@ -23,10 +31,11 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     pair; rows of ``docs`` without a decision stay.  Of ``copies`` equal pairs
     that are kept, one row stays.
     """
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key"))
+    doc_id, key = free_name(docs, "kept_id"), free_name(docs, "kept_key")
+    same = docs["doc_id"].eqNullSafe(F.col(doc_id)) & (text_key(docs["text"]) == F.col(key))
 
     def pairs(which: Column) -> DataFrame:
-        return decisions.where(which).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        return decisions.where(which).select(F.col("doc_id").alias(doc_id), F.col("text_key").alias(key))
 
     repeated = pairs(F.col("kept") & (F.col("copies") > 1))
     rest = docs.join(pairs(~F.col("kept") | (F.col("copies") > 1)), same, "left_anti")

@@ -159,32 +159,36 @@ def fit_language_model(docs: DataFrame, labelled: Column | None = None) -> Langu
     return LanguageModel.fit({lang: [texts[k] for k in sorted(texts)] for lang, texts in samples.items()})
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` added.
+def identify_language(
+    docs: DataFrame, model: LanguageModel, lang_pred: str = "lang_pred", score: str = "score"
+) -> DataFrame:
+    """``docs`` with the columns ``lang_pred`` and ``score`` added, which can be given
+    other names; earlier columns of these names are replaced.
 
     The score is the share by which the runner-up needs more bits, 0 to 1 (1
     if only one language is known).  Texts that are null or have no letter
     are ``und`` with score 0.  Only the text is looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # Plain arrays: workers need no copy of this package.
-    names = [*docs.columns, "lang_pred", "score"]
+    docs = docs.drop(lang_pred, score)
+    names = [*docs.columns, lang_pred, score]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(**shared.value)
         for batch in batches:
             for rows in text_blocks(batch):
                 bits, letters = known.bits(rows.column("text"))
-                lang, score = [UNKNOWN] * len(letters), np.zeros(len(letters))
+                lang, sure = [UNKNOWN] * len(letters), np.zeros(len(letters))
                 if known.languages:
                     ranked = np.sort(bits, axis=0)
-                    score = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(ranked) > 1 else np.ones(len(letters))
-                    score = np.where(letters > 0, np.clip(score, 0, 1), 0.0)
+                    sure = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(ranked) > 1 else np.ones(len(letters))
+                    sure = np.where(letters > 0, np.clip(sure, 0, 1), 0.0)
                     lang = [known.languages[k] if n else UNKNOWN for k, n in zip(bits.argmin(0), letters)]
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64())], names=names
+                    [*rows.columns, pa.array(lang, pa.string()), pa.array(sure, pa.float64())], names=names
                 )
 
-    schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = docs.select("*", F.lit("").alias(lang_pred), F.lit(0.0).alias(score)).schema
     return docs.mapInArrow(predict, schema)
 
 

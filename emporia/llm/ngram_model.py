@@ -235,8 +235,10 @@ def _look_up(path: str, words: np.ndarray, read: str, *more: np.ndarray) -> list
 def score_documents(docs: DataFrame, path: str, totals: dict[str, int]) -> DataFrame:
     """``docs`` without its text but with n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (plain words, one added to each count)
-    and score, both decimal logarithms of the whole text's probability."""
-    kept = [c for c in docs.columns if c != "text"]
+    and score, both decimal logarithms of the whole text's probability.  Earlier
+    columns of these names are replaced."""
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kept = [c for c in docs.columns if c not in ("text", *added)]
     tokens, distinct = totals["tokens"], totals["distinct"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +266,6 @@ def score_documents(docs: DataFrame, path: str, totals: dict[str, int]) -> DataF
                     [*(rows.column(c) for c in kept), *map(pa.array, columns)], names=[*kept, *added]
                 )
 
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = dict(zip(added, ["long", "long", "long", "double", "double"]))
     schema = docs.select(*kept, *(F.lit(0).cast(kind).alias(name) for name, kind in kinds.items())).schema
     return docs.select(*kept, F.col("text").cast("string").alias("text")).mapInArrow(score, schema)
