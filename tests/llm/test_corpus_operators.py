@@ -352,6 +352,56 @@ def test_repeated_lines(spark, docs, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def edits(a, b):
+    """Edit distance of two short texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_equal_lines_against_all_pairs(spark):
+    """Made-up lines of 5 to 60 words with up to a sixth of their words replaced, added or left out."""
+    rng = random.Random(8)
+    texts = []
+    for size in (5, 8, 11, 12, 13, 20, 23, 25, 40, 47, 50, 60) * 3:
+        words = sentence(rng, size).split()
+        texts.append(" ".join(words))
+        for changes in {1, 1 + size // 12, 1 + size // 8}:
+            edited = list(words)
+            for _ in range(changes):
+                k = rng.randrange(len(edited))
+                edited[k : k + rng.randint(0, 1)] = sentence(rng, rng.randint(0, 1)).split()
+            texts.append(" ".join(edited))
+    texts = sorted(set(texts))
+    near = [
+        (a, b) for k, a in enumerate(texts) for b in texts[:k]
+        if abs(len(a) - len(b)) <= 0.2 * max(len(a), len(b)) and edits(a, b) <= int(0.2 * max(len(a), len(b)))
+    ]
+    some = lines.text_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = lines.linked_lines(some).join(some, F.col("node") == F.col("line_key")).select("line", "component").collect()
+    group = {r.line: r.component for r in groups}
+    found = sum(a in group and group[a] == group.get(b) for a, b in near)
+    assert len(near) > 80 and found >= 0.9 * len(near)
+    # Nothing else is grouped: every member is near another of its group.
+    close = {t for pair in near for t in pair}
+    assert set(group) <= close
+
+
+def test_crowded_blocks_of_lines(spark):
+    """Hundreds of made-up variants of two unrelated lines: one line of each stays."""
+    rng = random.Random(9)
+    texts = []
+    for _ in range(2):
+        words = sentence(rng, 30).split()
+        texts += [" ".join(words[:k] + sentence(rng, 1).split() + words[k + 1 :]) for k in range(30) for _ in range(5)]
+    some = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = [r.doc_id for r in lines.without_repeated_lines(some).where("text != ''").collect()]
+    assert sorted(left) == [0, 150]
+
+
 def test_tool_calls(spark):
     tools = {"find": {"q": ("string", True), "n": ("integer", False)}}
     calls = [
