@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.time import EPOCH_NTZ
 from emporia.operators.quantiles import medians
 from emporia.plans.base import normalised_status, order_facts, product_facts
 from emporia.tables import Tables
@@ -74,6 +75,47 @@ def supplier_fulfilment_time(
     return out.select("supplier_id", "orders", "mean_hours", "median_hours", "max_hours")
 
 
+def daily_order_backlog(status_changes: DataFrame) -> DataFrame:
+    """Orders that stand in each status at the end of every day, and their mean
+    hours since they entered it: day, status, orders, mean_hours.
+
+    An order counts from the day of a change to the day before its next one.  Only
+    these two days are summed per status; running totals over the days give the
+    rest, so no order is repeated for the days that it waits.
+    """
+    last_of_day = (
+        status_changes.select("order_id", "changed_at", normalised_status(F.col("status")).alias("status"))
+        .where("status is not null and changed_at is not null")
+        .groupBy("order_id", F.to_date("changed_at").alias("day"))
+        .agg(F.max(F.struct("changed_at", "status")).alias("last"))
+    )
+    since = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("last.changed_at")).cast("decimal(28,0)")
+    following = F.lead("day").over(Window.partitionBy("order_id").orderBy("day"))
+    stays = last_of_day.select("day", F.col("last.status").alias("status"), since.alias("since"), following.alias("until"))
+    moves = F.inline(F.array(
+        F.struct(F.col("day").alias("day"), F.lit(1).alias("n"), F.col("since").alias("since")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"), (-F.col("since")).alias("since")),
+    ))
+    changes = stays.select("status", moves).where("day is not null").groupBy("status", "day").agg(
+        F.sum("n").alias("n"), F.sum("since").alias("since")
+    )
+    # From here on one row per status and day.
+    days = Window.partitionBy("status").orderBy("day")
+    totals = changes.select(
+        "status", "day", F.lead("day").over(days).alias("next"), F.sum("n").over(days).alias("orders"), F.sum("since").over(days).alias("since")
+    ).where("orders > 0")
+    end = changes.agg(F.max("day").alias("end"))
+    until = F.coalesce(F.date_sub("next", 1), F.col("end"))
+    daily = totals.join(F.broadcast(end)).select("status", "orders", "since", F.explode(F.sequence("day", until)).alias("day"))
+    midnight = F.datediff(F.date_add("day", 1), F.lit("1970-01-01").cast("date")).cast("decimal(10,0)") * (24 * MICROS_PER_HOUR)
+    waited = (midnight * F.col("orders") - F.col("since")).cast("double")
+    return daily.select("day", "status", "orders", _hours(waited / F.col("orders")).alias("mean_hours"))
+
+
+def run_daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_order_backlog(Tables(spark, folder).status_changes)
+
+
 def run_order_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     return order_stage_durations(Tables(spark, folder).status_changes)
 
@@ -105,3 +147,13 @@ h AS (SELECT s.supplier_id, (epoch_us(delivered_at) - epoch_us(created_at)) / 36
 SELECT supplier_id, COUNT(*) AS orders, AVG(h) AS mean_hours, MEDIAN(h) AS median_hours, MAX(h) AS max_hours
 FROM h WHERE h IS NOT NULL GROUP BY 1
 """
+
+DAILY_ORDER_BACKLOG_SQL = r"""
+WITH c AS (SELECT order_id, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status, changed_at
+           FROM status_changes WHERE status IS NOT NULL AND changed_at IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(date_trunc('day', MIN(changed_at)), date_trunc('day', MAX(changed_at)), INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+s AS (SELECT d.day, c.order_id, arg_max(c.status, (c.changed_at, c.status)) AS status, MAX(c.changed_at) AS since
+      FROM d JOIN c ON c.changed_at < d.day + INTERVAL 1 DAY GROUP BY 1, 2)
+SELECT day, status, COUNT(*) AS orders, AVG((epoch_us(day + INTERVAL 1 DAY) - epoch_us(since)) / 3600000000.0) AS mean_hours
+FROM s GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions import month_label, text_id_to_long
-from emporia.plans.base import order_facts, priced_lines
+from emporia.plans.base import order_facts, priced_lines, product_facts
 from emporia.tables import Tables
 
 MATCH_TOLERANCE = 0.01
@@ -56,6 +56,36 @@ def payment_reconciliation(payments, shop_orders, order_lines, products) -> Data
     return both.select("order_id", g.alias("goods"), p.alias("paid"), diff.alias("difference"), state.alias("state"))
 
 
+def supplier_payouts(payments: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What was paid for each order, split over the suppliers of its products in
+    proportion to the worth of their lines: order_id, supplier_id, share.
+
+    Shares are whole cents and add up to what was paid: cents left over by
+    cutting go to the largest cut-off fractions.  An order without lines of any
+    worth has one share without supplier.  Amounts are counted in cents, as
+    whole numbers, so nothing is lost to rounding.
+    """
+    cents = F.round(F.col("payment_value").cast("double") * 100).cast("bigint")
+    paid = keyed_payments(payments).groupBy(F.col("order_key").alias("order_id")).agg(F.sum(cents).alias("paid"))
+    facts = product_facts(products).select(F.col("id").alias("product_id"), "supplier_id", "price")
+    value = (F.col("amount").cast("decimal(19,0)") * F.col("price") * 100).cast("decimal(38,0)")
+    worth = F.when((F.col("amount") > 0) & (F.col("price") > 0), value)
+    lines = order_lines.select("order_id", "product_id", "amount").join(facts, "product_id")
+    worths = lines.groupBy("order_id", "supplier_id").agg(F.sum(worth).alias("worth")).where("worth > 0")
+    order = Window.partitionBy("order_id")
+    split = paid.where("paid > 0").join(worths, "order_id", "left")
+    split = split.withColumn("total", F.sum("worth").over(order))
+    # The exact product of two whole numbers, cut to whole cents and the rest.
+    part = F.col("paid").cast("decimal(18,0)") * F.col("worth").cast("decimal(20,0)")
+    split = split.withColumn("rest", part % F.col("total").cast("decimal(20,0)"))
+    cut = F.coalesce(F.call_function("div", part - F.col("rest"), F.col("total").cast("decimal(20,0)")), F.col("paid"))
+    split = split.withColumn("cut", cut)
+    by_rest = order.orderBy(F.desc("rest"), F.asc_nulls_last("supplier_id"))
+    left_over = F.col("paid") - F.sum("cut").over(order)
+    share = F.col("cut") + F.when(F.row_number().over(by_rest) <= left_over, 1).otherwise(0)
+    return split.select("order_id", "supplier_id", (share.cast("decimal(36,0)") / 100).cast("decimal(38,2)").alias("share")).where("share > 0")
+
+
 def payment_type_mix_monthly(payments, shop_orders) -> DataFrame:
     orders = order_facts(shop_orders).where(F.col("created_at").isNotNull()).select(
         F.col("id").alias("order_key"), month_label("created_at").alias("month")
@@ -134,6 +164,16 @@ def run_validate_payments(spark: SparkSession, folder: str) -> DataFrame:
     return split_and_store(checked, run_database(spark, scope=folder), "payments_clean", "payments_quarantine")
 
 
+def run_supplier_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table supplier_payouts and return its rows."""
+    from emporia.sinks.tables import replace_table, run_database
+
+    t = Tables(spark, folder)
+    name = f"{run_database(spark, scope=folder)}.supplier_payouts"
+    replace_table(supplier_payouts(t.payments, t.order_lines, t.products), name, count=False)
+    return spark.table(name)
+
+
 # SQL (DuckDB) stating what each report returns.
 _KEY = "CASE WHEN regexp_full_match(regexp_replace(order_id, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(order_id, '^\\s+|\\s+$', '', 'g') AS BIGINT) END"
 
@@ -187,3 +227,17 @@ SELECT order_id, order_key, payment_sequential, payment_type, payment_installmen
             WHEN payment_value < 0 THEN 'negative_value' END AS reason
 FROM p
 """
+
+SUPPLIER_PAYOUTS_SQL = f"""
+WITH p AS (SELECT k AS order_id, SUM(CAST(round(CAST(payment_value AS DOUBLE) * 100) AS HUGEINT)) AS paid
+           FROM (SELECT *, {_KEY} AS k FROM (SELECT DISTINCT * FROM payments)) WHERE k IS NOT NULL GROUP BY 1),
+f AS (SELECT id, MAX(price) AS price, MAX(supplier_id) AS supplier_id FROM products GROUP BY 1),
+w AS (SELECT l.order_id, f.supplier_id, SUM(CAST(l.amount * f.price * 100 AS HUGEINT)) AS worth
+      FROM order_lines l JOIN f ON f.id = l.product_id WHERE l.amount > 0 AND f.price > 0 GROUP BY 1, 2),
+s AS (SELECT p.order_id, supplier_id, paid, paid * worth AS part, SUM(worth) OVER (PARTITION BY p.order_id) AS total
+      FROM p LEFT JOIN w ON w.order_id = p.order_id),
+c AS (SELECT *, COALESCE(CAST(part AS HUGEINT) // CAST(total AS HUGEINT), paid) AS cut, CAST(part AS HUGEINT) % CAST(total AS HUGEINT) AS rest FROM s),
+r AS (SELECT order_id, supplier_id, cut + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY rest DESC, supplier_id NULLS LAST)
+             <= paid - SUM(cut) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END AS cents FROM c)
+SELECT order_id, supplier_id, CAST(cents AS DOUBLE) / 100 AS share FROM r WHERE cents > 0
+"""
