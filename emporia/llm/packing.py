@@ -23,6 +23,7 @@ from emporia.llm.scratch import saved
 from emporia.llm.tokens import shared_encoder, text_blocks
 
 CAPACITY = 4096
+MAX_WORDS = 300_000  # Remembered by a worker, whose executor may still hold the memory of earlier steps.
 
 PIECE_SCHEMA = (
     "doc_id long, piece int, start long, length long, ids_crc32 long, part int, part_rank long"
@@ -38,7 +39,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, end_id)
+        encoder = shared_encoder(tokenizer, end_id, MAX_WORDS)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:

@@ -19,8 +19,10 @@ import pyarrow as pa
 from emporia.llm.scratch import worker_state
 
 # Bytes of text that are split at once; bounds the memory of a task, not the
-# length of a text.
-BLOCK_BYTES = 8_000_000
+# length of a text.  Arrays over a block take dozens of times its size.
+BLOCK_BYTES = 2_000_000
+
+MAX_WORDS = 800_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -81,7 +83,7 @@ class TextEncoder:
     special tokens become their ids, as in the library.
     """
 
-    def __init__(self, path: str, end_id: int | None = None, max_words: int = 800_000):
+    def __init__(self, path: str, end_id: int | None = None, max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -139,9 +141,10 @@ class TextEncoder:
         return out, per_text + 1
 
 
-def shared_encoder(path: str, end_id: int) -> TextEncoder:
+def shared_encoder(path: str, end_id: int, max_words: int = MAX_WORDS) -> TextEncoder:
     """The encoder of this Python worker, with the words of its earlier tasks."""
     state = worker_state()
-    if ("encoder", path, end_id) not in state:
-        state["encoder", path, end_id] = TextEncoder(path, end_id)
-    return state["encoder", path, end_id]
+    key = ("encoder", path, end_id, max_words)
+    if key not in state:
+        state[key] = TextEncoder(path, end_id, max_words)
+    return state[key]

@@ -6,6 +6,7 @@ import json
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from emporia.llm import contamination, copies, fingerprints, language, lines, ngram_model, packing, token_files, tool_calls, wrappers
 from emporia.llm.components import components
 from emporia.llm.elias_fano import EliasFano, encode
-from emporia.llm.tokens import TextEncoder
+from emporia.llm.tokens import TextEncoder, text_blocks
+from emporia.llm.words import NOT_SPACE, word_hashes
 from emporia.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, kept boolean, size string"
@@ -327,6 +329,17 @@ def test_main_text_inside_elements_named_like_asides(before, after):
     assert [wrappers.main_text(page, wrapper) for page in pages] == [" ".join(a.split()) for a in articles]
 
 
+def test_long_columns_are_hashed_in_little_memory():
+    text = sentence(random.Random(5), 2000)
+    batch = pa.record_batch([pa.array([text] * 1200)], names=["text"])
+    tracemalloc.start()
+    counts = [word_hashes(rows.column("text"), NOT_SPACE)[1][-1] for rows in text_blocks(batch)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 12_000_000 and sum(counts) == 1200 * 2000
+    assert peak < 150_000_000
+
+
 def test_main_text_is_not_the_longer_comments():
     rng = random.Random(19)
     article, comments = sentence(rng, 20), sentence(rng, 400)
