@@ -23,7 +23,7 @@ from emporia.llm.scratch import saved
 from emporia.llm.tokens import shared_encoder, text_blocks
 
 CAPACITY = 4096
-MAX_WORDS = 300_000  # Remembered by a worker, whose executor may still hold the memory of earlier steps.
+MAX_WORDS = 400_000  # Remembered by a worker, whose executor may still hold the memory of earlier steps.
 
 PIECE_SCHEMA = (
     "doc_id long, piece int, start long, length long, ids_crc32 long, part int, part_rank long"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -78,9 +79,9 @@ def word_starts(raw: np.ndarray, places: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes Arrow columns of texts; ``end_id``, if any, is appended to each text.
 
-    ``max_words`` bounds the remembered words: beyond it they are forgotten
-    and encoded again when met, so only time depends on it.  The strings of
-    special tokens become their ids, as in the library.
+    ``max_words`` bounds the remembered words: beyond it those not met again
+    are forgotten, and encoded anew if they do return, so only time depends on
+    it.  The strings of special tokens become their ids, as in the library.
     """
 
     def __init__(self, path: str, end_id: int | None = None, max_words: int = MAX_WORDS):
@@ -92,13 +93,23 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.end_id = end_id
         self.max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)  # Words met in a later column than the one that brought them.
+
+    def _forget(self) -> None:
+        """Keep the words met again since the last time, if they leave room for others."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > self.max_words // 2:
+            kept = kept[:0]
+        words = list(self.numbers)
+        self.numbers = {words[k]: n for n, k in enumerate(kept.tolist())}
+        lengths = self.lengths[kept]
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, lengths) + np.arange(lengths.sum())]
+        self.starts, self.lengths, self.again = starts, lengths, np.zeros(len(kept), bool)
 
     def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``words`` in a row, and the number of ids of each."""
@@ -108,17 +119,24 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         for first in range(0, len(words), 50_000):
             ids, lengths = self.tokens(words[first : first + 50_000])
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            starts = len(self.ids) + np.cumsum(lengths) - lengths
+            self.starts = np.concatenate([self.starts, starts.astype(np.int32)])
+            self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
             self.ids = np.concatenate([self.ids, ids])
 
     def _number(self, words: list[str]) -> np.ndarray:
         if len(self.numbers) > self.max_words:
             self._forget()
-        new = [w for w in words if w not in self.numbers]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        unknown = np.flatnonzero(found < 0)
+        self.again[found[found >= 0]] = True
+        found[unknown] = np.arange(known, known + len(unknown))
+        new = [words[k] for k in unknown.tolist()]
+        self.numbers.update(zip(new, range(known, known + len(new))))
         self._learn(new)
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
@@ -126,12 +144,15 @@ class TextEncoder:
         starts = word_starts(raw, places)
         offsets = np.append(starts, len(raw))
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)).dictionary_encode()
-        numbers = self._number(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        # Far quicker than to_pylist.
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = self._number(distinct)[words.indices.to_numpy()]
         lengths = self.lengths[numbers]
         before = np.concatenate([[0], np.cumsum(lengths)])
         per_text = np.diff(before[np.searchsorted(starts, places)])
         # Each id's place in the table of known words.
-        from_table = np.repeat(self.starts[numbers] - before[:-1], lengths) + np.arange(before[-1])
+        shifts = (self.starts[numbers] - before[:-1]).astype(np.int32)
+        from_table = np.repeat(shifts, lengths) + np.arange(before[-1], dtype=np.int32)
         if self.end_id is None:
             return self.ids[from_table], per_text
         body = np.ones(int(before[-1]) + len(texts), bool)

@@ -104,6 +104,17 @@ def test_packing_places_every_piece_once(docs, nothing):
     assert packing.pack_documents(nothing, WORDS, 1).count() == 0
 
 
+def test_words_that_return_stay_known():
+    encoder, plain = TextEncoder(WORDS, 1, max_words=8), TextEncoder(WORDS, 1)
+    learnt = []
+    tokens_of = encoder.tokens
+    encoder.tokens = lambda words: learnt.extend(words) or tokens_of(words)
+    for k in range(30):
+        text = pa.array([f"often seen {'abcdefghij'[k % 10] * (k + 2)} {'klmnopqrst'[k % 10] * (k + 2)}"])
+        assert encoder.encode(text)[0].tolist() == plain.encode(text)[0].tolist()
+    assert learnt.count("often") == 1 and len(encoder.numbers) <= 12
+
+
 def test_plan_needs_hardly_more_sequences_than_ids():
     rng = random.Random(5)
     histogram = Counter(min(4096, int(rng.paretovariate(0.9) * 60)) for _ in range(30_000))
