@@ -414,6 +414,21 @@ def test_near_equal_lines_against_all_pairs(spark):
     assert set(group) <= close
 
 
+def test_one_altered_word_in_very_short_lines(spark):
+    some = spark.createDataFrame([(1, "la, ja."), (2, "la, ra."), (3, "eding in."), (4, "eding enin.")], "doc_id long, text string")
+    left = [r.doc_id for r in lines.without_repeated_lines(some).where("text != ''").collect()]
+    assert sorted(left) == [1, 3]
+
+
+def test_a_common_word_does_not_bring_lines_together(spark):
+    """Made-up unrelated lines in which one word occurs three times or more."""
+    rng = random.Random(10)
+    texts = [sentence(rng, 24, "abcdefghijklmnop") + " the" * rng.randint(3, 9) for _ in range(3000)]
+    some = lines.text_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sizes = lines.line_blocks(some).distinct().groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] < 10
+
+
 def test_crowded_blocks_of_lines(spark):
     """Hundreds of made-up variants of two unrelated lines: one line of each stays."""
     rng = random.Random(9)
