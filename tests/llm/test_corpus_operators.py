@@ -6,6 +6,7 @@ import json
 import math
 import os
 import random
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -429,6 +430,21 @@ def test_a_common_word_does_not_bring_lines_together(spark):
     assert sizes.agg(F.max("count")).first()[0] < 10
 
 
+def test_very_long_near_equal_lines(spark):
+    """Made-up lines of 250,000 letters: changed, added and missing words are found in less than two minutes."""
+    rng = random.Random(11)
+    words = sentence(rng, 50_000).split()
+    edited = list(words)
+    for _ in range(400):
+        k = rng.randrange(len(edited))
+        edited[k : k + rng.randint(0, 1)] = sentence(rng, rng.randint(0, 2)).split()
+    other = sentence(rng, 50_000)
+    some = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, other)], "doc_id long, text string")
+    start = time.monotonic()
+    left = [r.doc_id for r in lines.without_repeated_lines(some).where("text != ''").collect()]
+    assert sorted(left) == [1, 3] and time.monotonic() - start < 120
+
+
 def test_crowded_blocks_of_lines(spark):
     """Hundreds of made-up variants of two unrelated lines: one line of each stays."""
     rng = random.Random(9)
